@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from questlog.functions.timeparse import parse_date_text, parse_utc_instant, utc_date_of_text
 from questlog.functions.validation import rejection_reason, valid_raw_row
@@ -23,13 +24,11 @@ from questlog.schema import (
     REQUIRED_COLUMNS,
 )
 
-# Columns that, after the ingestion time and landing day, decide between two copies of one
-# event_id that were ingested in the same second. They are the columns that event grain and
-# most reports read anyway, so the tie-break costs no extra scan width.
-_TIE_BREAK_COLUMNS = (
-    "user_id", "session_id", "event_type", "event_timestamp",
-    "segment_id", "ab_test_group", "country_code", "platform", "device_type",
-)
+# Two copies of one event_id ingested in the same second and landed the same day are told
+# apart by content: the copy with more filled fields wins, then the smaller value of each
+# column in landing order (NULL last). Any engine can reproduce this order, and it only costs
+# comparisons when the earlier keys tie.
+_UNORDERED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
 
 def coerce_types(df: DataFrame, int_columns: Sequence[str] = INT_COLUMNS,
@@ -61,23 +60,28 @@ def rejected_rows(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
 
 
-def _earliest_copy_order() -> list[Column]:
+def _earliest_copy_order(df: DataFrame) -> list[Column]:
+    content = [f.name for f in df.schema.fields
+               if not isinstance(f.dataType, _UNORDERED_TYPES)
+               and f.name not in ("ingestion_timestamp", LANDING_DAY_COLUMN)]
+    filled = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in content), F.lit(0))
     return [
         parse_utc_instant("ingestion_timestamp").asc_nulls_first(),
         F.col(LANDING_DAY_COLUMN).asc_nulls_first(),
-        F.xxhash64(*[F.col(c) for c in _TIE_BREAK_COLUMNS]).asc(),
+        filled.desc(),
+        *[F.col(c).asc_nulls_last() for c in content],
     ]
 
 
 def dedup_earliest(df: DataFrame, key: str = "event_id") -> DataFrame:
     """Keep the first-ingested copy of each ``key``.
 
-    Copies are ordered by ingestion time (a missing time first), then landing day, then a hash
-    of the event's identity columns, so the choice is deterministic. The ``row_number() == 1``
+    Copies are ordered by ingestion time (a missing time first), then landing day, then the
+    most complete content, so the choice is deterministic. The ``row_number() == 1``
     shape lets Spark cut each key to one row per task before the shuffle, so a key repeated
     many times costs no more than one copy per input task.
     """
-    w = Window.partitionBy(key).orderBy(*_earliest_copy_order())
+    w = Window.partitionBy(key).orderBy(*_earliest_copy_order(df))
     return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
