@@ -9,9 +9,14 @@ into a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from questlog.operators import enrichment, models, monitoring, quality
+from questlog.operators import enrichment, maintenance, models, monitoring, quality
+from questlog.plans import daily, ingest, marts
 from questlog.plans import tables as t
+from questlog.schema import LANDING_DAY_COLUMN
+from questlog.sources import event_table
+from questlog.sources.workspace import new_run_dir
 
 
 # --- models ---------------------------------------------------------------------------------
@@ -226,7 +231,11 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.rejected_event_rows(t.raw_events(spark, data_dir))
+    """Quarantine the landed rows that fail validation into their own folder, away from the
+    event table, and return what was quarantined."""
+    quarantine = new_run_dir(spark, "quarantine")
+    monitoring.quarantine_rejected(t.raw_events(spark, data_dir), quarantine)
+    return monitoring.rejected_event_rows(spark.read.parquet(quarantine))
 
 
 def duplicate_event_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,3 +248,59 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.dedup_count_comparison(spark, t.raw_events(spark, data_dir))
+
+
+# --- loads, tables and maintenance ------------------------------------------------------------
+
+def player_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest account's events in order."""
+    ev = t.events(spark, data_dir)
+    return models.player_event_timeline(ev, models.busiest_user(ev))
+
+
+def merge_report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every landing day in order into a new event table, one merge per day."""
+    table = new_run_dir(spark, "event-table")
+    return ingest.load_days_in_order(spark, t.raw_events(spark, data_dir), table)
+
+
+def _written_event_table(spark: SparkSession, data_dir: str) -> str:
+    table = new_run_dir(spark, "event-table")
+    event_table.overwrite_event_table(t.events(spark, data_dir), table)
+    return table
+
+
+def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File, byte and row counts per partition of the event table written by a backfill."""
+    return maintenance.table_detail(spark, _written_event_table(spark, data_dir))
+
+
+def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the event table, then publish views and rebuild every mart from it."""
+    ev = event_table.read_event_table(spark, _written_event_table(spark, data_dir))
+    published = marts.materialize_marts(spark, ev, new_run_dir(spark, "marts"))
+    return marts.refresh_summary(spark, published)
+
+
+def full_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 44 declared tests over events, sessions, assignments and the marts."""
+    ev = event_table.read_event_table(spark, _written_event_table(spark, data_dir))
+    sessions_path = new_run_dir(spark, "sessions")
+    models.session_metrics(ev).write.parquet(sessions_path)
+    return marts.run_declared_tests(spark, ev, spark.read.parquet(sessions_path),
+                                    t.read_table(spark, data_dir, "country_rates"))
+
+
+def daily_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily chain for the latest landing day that the listing shows, on a table already
+    holding every earlier landing day."""
+    raw = t.raw_events(spark, data_dir)
+    listing = t.read_table(spark, data_dir, "landing_files")
+    run_date = daily.latest_ready_day(raw, listing)
+    table = new_run_dir(spark, "event-table")
+    before = raw.filter(F.col(LANDING_DAY_COLUMN) < F.lit(run_date))
+    ingest.ingest(spark, before, table, mode="backfill")
+    return daily.run_daily(
+        spark, run_date, raw.filter(F.col(LANDING_DAY_COLUMN) == F.lit(run_date)),
+        listing, table, new_run_dir(spark, "marts"),
+        t.read_table(spark, data_dir, "quality_rules"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from questlog.functions.rounding import ratio_half_up
 from questlog.functions.timeparse import utc_date_of_text
 from questlog.functions.validation import valid_raw_row
-from questlog.operators.cleaning import dedup_any, dedup_earliest, validate_events
+from questlog.operators.cleaning import dedup_any, dedup_earliest, rejected_rows, validate_events
 from questlog.schema import LANDING_DAY_COLUMN
 
 DROP_THRESHOLD = 0.30
@@ -155,8 +155,20 @@ def dedup_count_comparison(spark: SparkSession, raw: DataFrame) -> DataFrame:
     )
 
 
-def rejected_event_rows(raw: DataFrame) -> DataFrame:
-    """Landed rows that fail validation (repeats included), with the first rule each breaks."""
-    from questlog.operators.cleaning import rejected_rows
-    return rejected_rows(raw).select(
-        LANDING_DAY_COLUMN, "event_id", "user_id", "event_type", "event_timestamp", "reason")
+def quarantine_rejected(raw: DataFrame, path: str) -> None:
+    """Write every landed row that fails validation, whole and with its ``reason``, to
+    ``path`` (partitioned by landing day), kept apart from the event table."""
+    (
+        rejected_rows(raw).repartition(LANDING_DAY_COLUMN).write.mode("append")
+        .partitionBy(LANDING_DAY_COLUMN).parquet(path)
+    )
+
+
+def rejected_event_rows(rejected: DataFrame) -> DataFrame:
+    """Rejected landed rows (repeats included), with the first rule each breaks. Accepts
+    landed rows or a quarantine folder's rows (which already carry ``reason``)."""
+    if "reason" not in rejected.columns:
+        rejected = rejected_rows(rejected)
+    return rejected.select(
+        F.col(LANDING_DAY_COLUMN).cast("string").alias(LANDING_DAY_COLUMN), "event_id",
+        "user_id", "event_type", "event_timestamp", "reason")
