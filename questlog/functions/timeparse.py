@@ -15,6 +15,24 @@ _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def utc_instant_sql(col: str) -> str:
+    """SQL text of ``parse_utc_instant`` for column ``col``, for building wide projections in
+    one call instead of one call per column."""
+    return (f"CASE WHEN `{col}` RLIKE '{UTC_INSTANT_PATTERN}' "
+            f"THEN try_to_timestamp(`{col}`, 'yyyy-MM-dd\\'T\\'HH:mm:ssX') END")
+
+
+def utc_date_sql(col: str) -> str:
+    """SQL text of ``utc_date_of_text`` for column ``col``."""
+    return f"CASE WHEN ({utc_instant_sql(col)}) IS NOT NULL THEN to_date(substring(`{col}`, 1, 10)) END"
+
+
+def date_text_sql(col: str) -> str:
+    """SQL text of ``parse_date_text`` for column ``col``."""
+    return (f"CASE WHEN `{col}` RLIKE '{_DATE_PATTERN}' "
+            f"THEN try_to_date(`{col}`, 'yyyy-MM-dd') END")
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 

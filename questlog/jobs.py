@@ -16,7 +16,7 @@ from questlog.plans import daily, ingest, marts
 from questlog.plans import tables as t
 from questlog.schema import LANDING_DAY_COLUMN
 from questlog.sources import event_table
-from questlog.sources.workspace import new_run_dir
+from questlog.sources.workspace import new_run_dir, shared_dir
 
 
 # --- models ---------------------------------------------------------------------------------
@@ -275,19 +275,25 @@ def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.table_detail(spark, _written_event_table(spark, data_dir))
 
 
+def _checkpointed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events computed once and saved to the shared checkpoint folder, for jobs that
+    read them many times; later reads (and recovery after a lost executor) start there."""
+    shared_dir(spark)
+    return t.events(spark, data_dir).checkpoint()
+
+
 def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the event table, then publish views and rebuild every mart from it."""
-    ev = event_table.read_event_table(spark, _written_event_table(spark, data_dir))
+    """Publish views and rebuild every mart from the clean events, persisting sessions once."""
+    ev = _checkpointed_events(spark, data_dir)
     published = marts.materialize_marts(spark, ev, new_run_dir(spark, "marts"))
     return marts.refresh_summary(spark, published)
 
 
 def full_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 44 declared tests over events, sessions, assignments and the marts."""
-    ev = event_table.read_event_table(spark, _written_event_table(spark, data_dir))
-    sessions_path = new_run_dir(spark, "sessions")
-    models.session_metrics(ev).write.parquet(sessions_path)
-    return marts.run_declared_tests(spark, ev, spark.read.parquet(sessions_path),
+    ev = _checkpointed_events(spark, data_dir)
+    sessions = models.session_metrics(ev).checkpoint()
+    return marts.run_declared_tests(spark, ev, sessions,
                                     t.read_table(spark, data_dir, "country_rates"))
 
 

@@ -9,11 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from questlog.functions.timeparse import parse_date_text, parse_utc_instant, utc_date_of_text
+from questlog.functions.timeparse import (
+    date_text_sql,
+    parse_date_text,
+    parse_utc_instant,
+    utc_date_of_text,
+    utc_date_sql,
+    utc_instant_sql,
+)
 from questlog.functions.validation import rejection_reason, valid_raw_row
 from questlog.schema import (
     BOOLEAN_COLUMNS,
@@ -21,14 +27,16 @@ from questlog.schema import (
     EVENT_SCHEMA,
     INT_COLUMNS,
     LANDING_DAY_COLUMN,
+    REPORTED_COLUMNS,
     REQUIRED_COLUMNS,
 )
 
 # Two copies of one event_id ingested in the same second and landed the same day are told
-# apart by content: the copy with more filled fields wins, then the smaller value of each
-# column in landing order (NULL last). Any engine can reproduce this order, and it only costs
-# comparisons when the earlier keys tie.
-_UNORDERED_TYPES = (T.ArrayType, T.MapType, T.StructType)
+# apart by the content that reports read: the copy with more of those fields filled wins, then
+# the smaller value of each in turn (NULL last). Copies that agree on all of them give every
+# report the same result whichever is kept, so reports stay deterministic while a scan for a
+# narrow report still skips the wide, unread columns. Any engine can reproduce this order, and
+# it only costs comparisons when the earlier keys tie.
 
 
 def coerce_types(df: DataFrame, int_columns: Sequence[str] = INT_COLUMNS,
@@ -60,29 +68,34 @@ def rejected_rows(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
 
 
-def _earliest_copy_order(df: DataFrame) -> list[Column]:
-    content = [f.name for f in df.schema.fields
-               if not isinstance(f.dataType, _UNORDERED_TYPES)
-               and f.name not in ("ingestion_timestamp", LANDING_DAY_COLUMN)]
-    filled = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in content), F.lit(0))
-    return [
-        parse_utc_instant("ingestion_timestamp").asc_nulls_first(),
-        F.col(LANDING_DAY_COLUMN).asc_nulls_first(),
-        filled.desc(),
-        *[F.col(c).asc_nulls_last() for c in content],
+def _earliest_copy_window(df: DataFrame, key: str) -> str:
+    """SQL text of the row number of each copy of ``key`` in keep-first order.
+
+    Written as one SQL expression so that a wide order is built in a single call."""
+    content = [c for c in REPORTED_COLUMNS if c in set(df.columns)]
+    filled = " + ".join(f"CASE WHEN `{c}` IS NOT NULL THEN 1 ELSE 0 END" for c in content)
+    order = [
+        f"{utc_instant_sql('ingestion_timestamp')} ASC NULLS FIRST",
+        f"`{LANDING_DAY_COLUMN}` ASC NULLS FIRST",
+        f"({filled}) DESC",
+        *[f"`{c}` ASC NULLS LAST" for c in content],
     ]
+    return f"row_number() OVER (PARTITION BY `{key}` ORDER BY {', '.join(order)})"
 
 
 def dedup_earliest(df: DataFrame, key: str = "event_id") -> DataFrame:
     """Keep the first-ingested copy of each ``key``.
 
     Copies are ordered by ingestion time (a missing time first), then landing day, then the
-    most complete content, so the choice is deterministic. The ``row_number() == 1``
+    most complete reported content, so every report is deterministic. The ``row_number() == 1``
     shape lets Spark cut each key to one row per task before the shuffle, so a key repeated
     many times costs no more than one copy per input task.
     """
-    w = Window.partitionBy(key).orderBy(*_earliest_copy_order(df))
-    return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+    return _first_copies(df, key).drop("_copy")
+
+
+def _first_copies(df: DataFrame, key: str) -> DataFrame:
+    return df.withColumn("_copy", F.expr(_earliest_copy_window(df, key))).filter("_copy = 1")
 
 
 def dedup_any(df: DataFrame, key: str = "event_id") -> DataFrame:
@@ -121,7 +134,34 @@ def stage_events(df: DataFrame) -> DataFrame:
     return df.select(*cols).filter(cond)
 
 
+def _staged_sql(df: DataFrame) -> list[str]:
+    """SQL text of each staged column computed straight from the landing form."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = []
+    for field in EVENT_SCHEMA.fields:
+        name, typ = field.name, field.dataType.simpleString()
+        if name == "event_date":
+            expr = utc_date_sql("event_timestamp")
+        elif name not in types:
+            expr = f"CAST(NULL AS {typ})"
+        elif name in ("event_timestamp", "ingestion_timestamp"):
+            expr = utc_instant_sql(name)
+        elif name == "install_date":
+            expr = date_text_sql(name)
+        elif types[name] != field.dataType:
+            expr = f"try_cast(`{name}` AS {typ})"
+        else:
+            expr = f"`{name}`"
+        out.append(f"{expr} AS `{name}`")
+    return out
+
+
 def clean_events(raw: DataFrame) -> DataFrame:
     """The clean event table from landed rows: valid rows, one per ``event_id`` (earliest
-    ingested), typed, with ``event_date``."""
-    return stage_events(normalize_timestamps(coerce_types(dedup_earliest(validate_events(raw)))))
+    ingested), typed, with ``event_date``.
+
+    Equivalent to ``stage_events(normalize_timestamps(coerce_types(dedup_earliest(
+    validate_events(raw)))))``, with typing done in a single projection.
+    """
+    first = _first_copies(validate_events(raw), "event_id")
+    return first.selectExpr(*_staged_sql(first))

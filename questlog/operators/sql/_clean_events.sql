@@ -16,77 +16,74 @@ copies_ranked AS (
                ORDER BY CASE WHEN regexp_full_match(ingestion_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
                              THEN try_strptime(ingestion_timestamp, '%Y-%m-%dT%H:%M:%SZ') END ASC NULLS FIRST,
                         landing_date ASC NULLS FIRST,
-                        (event_id IS NOT NULL)::INT + (event_type IS NOT NULL)::INT + (event_timestamp IS NOT NULL)::INT +
-                    (session_id IS NOT NULL)::INT + (user_id IS NOT NULL)::INT + (device_type IS NOT
-                    NULL)::INT + (platform IS NOT NULL)::INT + (country_code IS NOT NULL)::INT +
-                    (app_version IS NOT NULL)::INT + (os_version IS NOT NULL)::INT + (segment_id IS
-                    NOT NULL)::INT + (ab_test_group IS NOT NULL)::INT + (session_number IS NOT
-                    NULL)::INT + (days_since_install IS NOT NULL)::INT + (days_since_last_session IS
-                    NOT NULL)::INT + (acquisition_source IS NOT NULL)::INT +
-                    (acquisition_campaign_id IS NOT NULL)::INT + (player_level IS NOT NULL)::INT +
-                    (in_game_currency_balance IS NOT NULL)::INT + (lifetime_spend_usd IS NOT
-                    NULL)::INT + (is_payer IS NOT NULL)::INT + (install_date IS NOT NULL)::INT +
-                    (connection_type IS NOT NULL)::INT + (level_id IS NOT NULL)::INT + (level_number
-                    IS NOT NULL)::INT + (attempt_number IS NOT NULL)::INT +
-                    (time_to_complete_seconds IS NOT NULL)::INT + (score IS NOT NULL)::INT +
-                    (stars_earned IS NOT NULL)::INT + (boosters_purchased_mid_level IS NOT
-                    NULL)::INT + (coins_earned IS NOT NULL)::INT + (xp_earned IS NOT NULL)::INT +
-                    (player_level_before IS NOT NULL)::INT + (player_level_after IS NOT NULL)::INT +
-                    (difficulty_modifier IS NOT NULL)::INT + (transaction_id IS NOT NULL)::INT +
-                    (product_id IS NOT NULL)::INT + (product_name IS NOT NULL)::INT +
-                    (product_category IS NOT NULL)::INT + (price_usd IS NOT NULL)::INT +
-                    (price_local_currency IS NOT NULL)::INT + (local_currency_code IS NOT NULL)::INT
-                    + (payment_method IS NOT NULL)::INT + (is_first_purchase IS NOT NULL)::INT +
-                    (purchase_context IS NOT NULL)::INT + (discount_applied IS NOT NULL)::INT +
-                    (discount_percentage IS NOT NULL)::INT + (promo_id IS NOT NULL)::INT +
-                    (in_game_currency_before IS NOT NULL)::INT + (in_game_currency_after IS NOT
-                    NULL)::INT + (lifetime_purchase_count IS NOT NULL)::INT + (powerup_id IS NOT
-                    NULL)::INT + (powerup_name IS NOT NULL)::INT + (powerup_source IS NOT NULL)::INT
-                    + (powerup_cost_coins IS NOT NULL)::INT + (level_attempt_number IS NOT
-                    NULL)::INT + (used_at_seconds IS NOT NULL)::INT + (outcome_after_use IS NOT
-                    NULL)::INT + (inventory_before IS NOT NULL)::INT + (inventory_after IS NOT
-                    NULL)::INT + (is_ab_test_powerup IS NOT NULL)::INT + (ad_id IS NOT NULL)::INT +
-                    (ad_network IS NOT NULL)::INT + (ad_format IS NOT NULL)::INT +
-                    (ad_duration_seconds IS NOT NULL)::INT + (watch_duration_seconds IS NOT
-                    NULL)::INT + (completed IS NOT NULL)::INT + (reward_granted IS NOT NULL)::INT +
-                    (reward_type IS NOT NULL)::INT + (reward_value IS NOT NULL)::INT +
-                    (placement_context IS NOT NULL)::INT + (is_opted_in IS NOT NULL)::INT +
-                    (revenue_usd IS NOT NULL)::INT + (currency_before IS NOT NULL)::INT +
-                    (currency_after IS NOT NULL)::INT DESC,
-                        event_id ASC NULLS LAST, event_type ASC NULLS LAST, event_timestamp ASC NULLS LAST, session_id ASC
-                        NULLS LAST, user_id ASC NULLS LAST, device_type ASC NULLS LAST, platform ASC
-                        NULLS LAST, country_code ASC NULLS LAST, app_version ASC NULLS LAST,
-                        os_version ASC NULLS LAST, segment_id ASC NULLS LAST, ab_test_group ASC
-                        NULLS LAST, session_number ASC NULLS LAST, days_since_install ASC NULLS
-                        LAST, days_since_last_session ASC NULLS LAST, acquisition_source ASC NULLS
-                        LAST, acquisition_campaign_id ASC NULLS LAST, player_level ASC NULLS LAST,
-                        in_game_currency_balance ASC NULLS LAST, lifetime_spend_usd ASC NULLS LAST,
-                        is_payer ASC NULLS LAST, install_date ASC NULLS LAST, connection_type ASC
-                        NULLS LAST, level_id ASC NULLS LAST, level_number ASC NULLS LAST,
-                        attempt_number ASC NULLS LAST, time_to_complete_seconds ASC NULLS LAST,
-                        score ASC NULLS LAST, stars_earned ASC NULLS LAST,
-                        boosters_purchased_mid_level ASC NULLS LAST, coins_earned ASC NULLS LAST,
-                        xp_earned ASC NULLS LAST, player_level_before ASC NULLS LAST,
-                        player_level_after ASC NULLS LAST, difficulty_modifier ASC NULLS LAST,
-                        transaction_id ASC NULLS LAST, product_id ASC NULLS LAST, product_name ASC
-                        NULLS LAST, product_category ASC NULLS LAST, price_usd ASC NULLS LAST,
-                        price_local_currency ASC NULLS LAST, local_currency_code ASC NULLS LAST,
-                        payment_method ASC NULLS LAST, is_first_purchase ASC NULLS LAST,
-                        purchase_context ASC NULLS LAST, discount_applied ASC NULLS LAST,
-                        discount_percentage ASC NULLS LAST, promo_id ASC NULLS LAST,
-                        in_game_currency_before ASC NULLS LAST, in_game_currency_after ASC NULLS
-                        LAST, lifetime_purchase_count ASC NULLS LAST, powerup_id ASC NULLS LAST,
-                        powerup_name ASC NULLS LAST, powerup_source ASC NULLS LAST,
-                        powerup_cost_coins ASC NULLS LAST, level_attempt_number ASC NULLS LAST,
-                        used_at_seconds ASC NULLS LAST, outcome_after_use ASC NULLS LAST,
-                        inventory_before ASC NULLS LAST, inventory_after ASC NULLS LAST,
-                        is_ab_test_powerup ASC NULLS LAST, ad_id ASC NULLS LAST, ad_network ASC
-                        NULLS LAST, ad_format ASC NULLS LAST, ad_duration_seconds ASC NULLS LAST,
-                        watch_duration_seconds ASC NULLS LAST, completed ASC NULLS LAST,
-                        reward_granted ASC NULLS LAST, reward_type ASC NULLS LAST, reward_value ASC
-                        NULLS LAST, placement_context ASC NULLS LAST, is_opted_in ASC NULLS LAST,
-                        revenue_usd ASC NULLS LAST, currency_before ASC NULLS LAST, currency_after
-                        ASC NULLS LAST
+                        ((event_id IS NOT NULL)::INT
+                        + (event_type IS NOT NULL)::INT
+                        + (event_timestamp IS NOT NULL)::INT
+                        + (session_id IS NOT NULL)::INT
+                        + (user_id IS NOT NULL)::INT
+                        + (device_type IS NOT NULL)::INT
+                        + (platform IS NOT NULL)::INT
+                        + (country_code IS NOT NULL)::INT
+                        + (segment_id IS NOT NULL)::INT
+                        + (ab_test_group IS NOT NULL)::INT
+                        + (acquisition_source IS NOT NULL)::INT
+                        + (acquisition_campaign_id IS NOT NULL)::INT
+                        + (install_date IS NOT NULL)::INT
+                        + (level_id IS NOT NULL)::INT
+                        + (level_number IS NOT NULL)::INT
+                        + (attempt_number IS NOT NULL)::INT
+                        + (time_to_complete_seconds IS NOT NULL)::INT
+                        + (stars_earned IS NOT NULL)::INT
+                        + (boosters_purchased_mid_level IS NOT NULL)::INT
+                        + (transaction_id IS NOT NULL)::INT
+                        + (product_id IS NOT NULL)::INT
+                        + (price_usd IS NOT NULL)::INT
+                        + (price_local_currency IS NOT NULL)::INT
+                        + (local_currency_code IS NOT NULL)::INT
+                        + (is_first_purchase IS NOT NULL)::INT
+                        + (discount_percentage IS NOT NULL)::INT
+                        + (ad_network IS NOT NULL)::INT
+                        + (ad_format IS NOT NULL)::INT
+                        + (completed IS NOT NULL)::INT
+                        + (reward_granted IS NOT NULL)::INT
+                        + (reward_value IS NOT NULL)::INT
+                        + (revenue_usd IS NOT NULL)::INT
+                        + (currency_before IS NOT NULL)::INT
+                        + (currency_after IS NOT NULL)::INT) DESC,
+                        event_id ASC NULLS LAST,
+                        event_type ASC NULLS LAST,
+                        event_timestamp ASC NULLS LAST,
+                        session_id ASC NULLS LAST,
+                        user_id ASC NULLS LAST,
+                        device_type ASC NULLS LAST,
+                        platform ASC NULLS LAST,
+                        country_code ASC NULLS LAST,
+                        segment_id ASC NULLS LAST,
+                        ab_test_group ASC NULLS LAST,
+                        acquisition_source ASC NULLS LAST,
+                        acquisition_campaign_id ASC NULLS LAST,
+                        install_date ASC NULLS LAST,
+                        level_id ASC NULLS LAST,
+                        level_number ASC NULLS LAST,
+                        attempt_number ASC NULLS LAST,
+                        time_to_complete_seconds ASC NULLS LAST,
+                        stars_earned ASC NULLS LAST,
+                        boosters_purchased_mid_level ASC NULLS LAST,
+                        transaction_id ASC NULLS LAST,
+                        product_id ASC NULLS LAST,
+                        price_usd ASC NULLS LAST,
+                        price_local_currency ASC NULLS LAST,
+                        local_currency_code ASC NULLS LAST,
+                        is_first_purchase ASC NULLS LAST,
+                        discount_percentage ASC NULLS LAST,
+                        ad_network ASC NULLS LAST,
+                        ad_format ASC NULLS LAST,
+                        completed ASC NULLS LAST,
+                        reward_granted ASC NULLS LAST,
+                        reward_value ASC NULLS LAST,
+                        revenue_usd ASC NULLS LAST,
+                        currency_before ASC NULLS LAST,
+                        currency_after ASC NULLS LAST
            ) AS copy_rank
     FROM valid_rows
 ),

@@ -162,7 +162,8 @@ def run_declared_tests(spark: SparkSession, ev: DataFrame, sessions: DataFrame,
     """One row per declared test: ``table_name, test_name, column_name, failures, passed``.
 
     The violations of all tests are tagged with the test's index and counted in a single
-    aggregation, so the whole suite runs as one query.
+    aggregation, so the whole suite runs as one query; Spark reuses the shuffles that several
+    tests of one mart share.
     """
     assignments = models.experiment_assignments(ev)
     marts = build_marts(ev, sessions)

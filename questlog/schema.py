@@ -102,6 +102,20 @@ EVENT_SCHEMA = T.StructType([
 
 EVENT_COLUMNS = tuple(f.name for f in EVENT_SCHEMA.fields)
 
+# Columns that reports read. When two copies of an event tie on ingestion time and landing
+# day, these decide which copy is kept (see ``questlog.operators.cleaning.dedup_earliest``).
+REPORTED_COLUMNS = (
+    "event_id", "event_type", "event_timestamp", "session_id", "user_id", "device_type",
+    "platform", "country_code", "segment_id", "ab_test_group",
+    "acquisition_source", "acquisition_campaign_id", "install_date",
+    "level_id", "level_number", "attempt_number", "time_to_complete_seconds", "stars_earned",
+    "boosters_purchased_mid_level",
+    "transaction_id", "product_id", "price_usd", "price_local_currency", "local_currency_code",
+    "is_first_purchase", "discount_percentage",
+    "ad_network", "ad_format", "completed", "reward_granted", "reward_value", "revenue_usd",
+    "currency_before", "currency_after",
+)
+
 # Partition layout of the written event table.
 EVENT_PARTITION_COLUMNS = ("event_date", "event_type")
 
@@ -110,8 +124,35 @@ LANDING_TEXT_TIME_COLUMNS = ("event_timestamp", "ingestion_timestamp")
 LANDING_DAY_COLUMN = "landing_date"
 
 
+# Column order of the landing form, as producers write it.
+LANDING_COLUMNS = (
+    "event_id", "event_type", "user_id", "session_id", "event_timestamp",
+    "ingestion_timestamp", "device_type", "platform", "country_code", "app_version",
+    "os_version", "segment_id", "ab_test_group",
+    "session_number", "days_since_install", "days_since_last_session", "acquisition_source",
+    "acquisition_campaign_id", "player_level", "in_game_currency_balance", "lifetime_spend_usd",
+    "is_payer", "install_date", "connection_type",
+    "level_id", "level_number", "attempt_number", "stars_earned", "time_to_complete_seconds",
+    "score", "boosters_used", "boosters_purchased_mid_level", "coins_earned", "xp_earned",
+    "player_level_before", "player_level_after", "difficulty_modifier",
+    "transaction_id", "product_id", "product_name", "product_category", "price_usd",
+    "local_currency_code", "price_local_currency", "payment_method", "is_first_purchase",
+    "purchase_context", "discount_applied", "discount_percentage", "promo_id",
+    "in_game_currency_before", "in_game_currency_after", "lifetime_purchase_count",
+    "powerup_id", "powerup_name", "powerup_source", "powerup_cost_coins",
+    "level_attempt_number", "used_at_seconds", "outcome_after_use", "inventory_before",
+    "inventory_after", "is_ab_test_powerup",
+    "ad_id", "ad_network", "ad_format", "ad_duration_seconds", "watch_duration_seconds",
+    "completed", "reward_granted", "reward_type", "reward_value", "currency_before",
+    "currency_after", "is_opted_in", "placement_context", "revenue_usd",
+    LANDING_DAY_COLUMN,
+)
+
+
 def landing_type(name: str) -> T.DataType:
     """Type of a column in the landing form (before typing)."""
+    if name == LANDING_DAY_COLUMN:
+        return T.StringType()
     if name in LANDING_TEXT_TIME_COLUMNS or name == "install_date":
         return T.StringType()
     if name in INT_COLUMNS:
@@ -120,7 +161,4 @@ def landing_type(name: str) -> T.DataType:
 
 
 # The landing form: the staged columns minus event_date, plus the landing day folder.
-LANDING_SCHEMA = T.StructType(
-    [T.StructField(n, landing_type(n)) for n in EVENT_COLUMNS if n != "event_date"]
-    + [T.StructField(LANDING_DAY_COLUMN, T.StringType())]
-)
+LANDING_SCHEMA = T.StructType([T.StructField(n, landing_type(n)) for n in LANDING_COLUMNS])

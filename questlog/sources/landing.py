@@ -21,6 +21,9 @@ def conform_landing(df: DataFrame) -> DataFrame:
     Casting uses ``try_cast`` so a text value in a numeric column becomes NULL instead of
     failing the whole load.
     """
+    if [(f.name, f.dataType) for f in df.schema.fields] == [
+            (f.name, f.dataType) for f in LANDING_SCHEMA.fields]:
+        return df
     present = set(df.columns)
     cols = []
     for field in LANDING_SCHEMA.fields:
