@@ -55,7 +55,12 @@ def _needed(body: str) -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for report ``name``."""
-    body = _read(name).strip().rstrip(";")
+    return compose(_read(name))
+
+
+def compose(body: str) -> str:
+    """A statement from a report body and the shared layers it names."""
+    body = body.strip().rstrip(";")
     layers = [_read(f"_{layer}").strip() for layer in _needed(body)]
     if not layers:
         return body
