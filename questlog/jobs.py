@@ -310,3 +310,23 @@ def daily_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, run_date, raw.filter(F.col(LANDING_DAY_COLUMN) == F.lit(run_date)),
         listing, table, new_run_dir(spark, "marts"),
         t.read_table(spark, data_dir, "quality_rules"))
+
+
+def compaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the event table as daily appends would leave it (many small files), compact it,
+    and report per table version its data files and rows: compaction keeps every row."""
+    fragmented = new_run_dir(spark, "event-table-fragmented")
+    event_table.write_event_table(t.events(spark, data_dir), fragmented, mode="overwrite",
+                                  files_per_partition=4)
+    compacted = new_run_dir(spark, "event-table-compacted")
+    maintenance.compact_table(spark, fragmented, compacted)
+    return maintenance.table_summary(spark, {"before": fragmented, "after": compacted})
+
+
+def zorder_file_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the event table by user and time, and report per data file its rows and the
+    range of user ids and event times it holds."""
+    table = _written_event_table(spark, data_dir)
+    clustered = new_run_dir(spark, "event-table-clustered")
+    maintenance.zorder_table(spark, table, clustered)
+    return maintenance.file_ranges(spark, clustered, ["user_id", "event_timestamp"])

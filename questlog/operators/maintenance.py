@@ -126,9 +126,27 @@ def table_detail(spark: SparkSession, path: str,
     )
 
 
-def file_ranges(spark: SparkSession, path: str, col: str) -> DataFrame:
-    """Per data file: rows and the min and max of ``col`` (to see how well files cluster)."""
+def file_ranges(spark: SparkSession, path: str, cols: Sequence[str]) -> DataFrame:
+    """Per data file: partition values, rows, and the min and max of each of ``cols`` (how
+    narrowly files cluster; narrow ranges let min/max statistics skip files)."""
     df = spark.read.parquet(path)
-    return df.groupBy("_metadata.file_path").agg(
-        F.count(F.lit(1)).alias("rows"), F.min(col).alias("min_value"),
-        F.max(col).alias("max_value"))
+    parts = [c for c in EVENT_PARTITION_COLUMNS if c in df.columns]
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in cols:
+        aggs += [F.min(c).cast("string").alias(f"min_{c}"), F.max(c).cast("string").alias(f"max_{c}")]
+    return df.groupBy(*parts, F.col("_metadata.file_name").alias("file_name")).agg(*aggs)
+
+
+def table_summary(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Per named table path: data files, bytes and rows (each file counted once)."""
+    out = None
+    for name, path in tables.items():
+        per_file = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size")
+        one = per_file.groupBy("file_path").agg(
+            F.count(F.lit(1)).alias("_rows"), F.max("file_size").alias("_size")).agg(
+            F.count(F.lit(1)).alias("file_count"),
+            F.sum("_size").cast("bigint").alias("size_bytes"),
+            F.sum("_rows").cast("bigint").alias("row_count"),
+        ).select(F.lit(name).alias("table_version"), "file_count", "size_bytes", "row_count")
+        out = one if out is None else out.unionByName(one)
+    return out
