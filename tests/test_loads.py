@@ -90,3 +90,19 @@ def test_table_detail_counts_each_file_once(spark):
             for r in maintenance.table_detail(spark, table).collect()}
     assert rows == {(1, "session_start"): (1, 1), (1, "level_complete"): (1, 1),
                     (2, "session_start"): (1, 1), (1, "ad_watched"): (1, 1)}
+
+
+def test_landing_folders_round_trip(spark):
+    from questlog.sources import landing
+    raw = _history(spark)
+    root = os.path.join(tempfile.mkdtemp(), "landing")
+    landing.write_landing_parquet(raw, root)
+    landing.write_landing_json(raw, root + "_json")
+    back = landing.read_landing_backfill(spark, root)
+    key = ["event_id", "event_type", "landing_date", "ingestion_timestamp"]
+    assert sorted(back.select(key).collect(), key=repr) == sorted(raw.select(key).collect(), key=repr)
+    day = landing.read_landing_day(spark, root, "2026-01-03")
+    assert day.count() == raw.filter(F.col("landing_date") == "2026-01-03").count()
+    assert spark.read.json(root + "_json").count() == raw.count()
+    result = ingest.ingest_landing_backfill(spark, root, os.path.join(tempfile.mkdtemp(), "t"))
+    assert result.rows_after == 4
