@@ -52,15 +52,50 @@ def read_landing_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Read every landing day under ``root``, merging the days' schemas.
 
     The partition folder becomes ``landing_date`` (text) and is not confused with the event's
-    own date: a day folder can hold next-day and late events.
+    own date: a day folder can hold next-day and late events. Producers infer each day's
+    schema, so one column can be a long on one day and a double on another, which Parquet
+    schema merging refuses; then the days are read in groups of equal schema, each group is
+    conformed to the landing schema, and the groups are stacked.
     """
-    df = (
-        spark.read.option("mergeSchema", "true")
-        .option("basePath", root)
-        .parquet(root)
-    )
-    df = df.withColumn(LANDING_DAY_COLUMN, F.date_format(F.col(LANDING_PARTITION), "yyyy-MM-dd"))
-    return conform_landing(df.drop(LANDING_PARTITION))
+    try:
+        df = (
+            spark.read.option("mergeSchema", "true")
+            .option("basePath", root)
+            .parquet(root)
+        )
+        df.schema
+    except Exception as err:
+        if "merge" not in str(err).lower() and "incompatible" not in str(err).lower():
+            raise
+        return _read_landing_days_by_schema(spark, root)
+    return _with_landing_day(df)
+
+
+def _with_landing_day(df: DataFrame) -> DataFrame:
+    folder = F.col(LANDING_PARTITION)
+    day = F.coalesce(F.date_format(folder.try_cast("date"), "yyyy-MM-dd"), folder.cast("string"))
+    return conform_landing(df.withColumn(LANDING_DAY_COLUMN, day).drop(LANDING_PARTITION))
+
+
+def landing_day_folders(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the ``date=...`` folders under ``root`` (one entry per day, so few)."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().toString() for st in fs.listStatus(base)
+                  if st.isDirectory() and st.getPath().getName().startswith(f"{LANDING_PARTITION}="))
+
+
+def _read_landing_days_by_schema(spark: SparkSession, root: str) -> DataFrame:
+    groups: dict[str, list[str]] = {}
+    for path in landing_day_folders(spark, root):
+        schema = spark.read.parquet(path).schema.simpleString()
+        groups.setdefault(schema, []).append(path)
+    out = None
+    for paths in groups.values():
+        part = _with_landing_day(spark.read.option("basePath", root).parquet(*paths))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def write_landing_parquet(df: DataFrame, root: str, date_col: str = LANDING_DAY_COLUMN) -> None:

@@ -106,3 +106,15 @@ def test_landing_folders_round_trip(spark):
     assert spark.read.json(root + "_json").count() == raw.count()
     result = ingest.ingest_landing_backfill(spark, root, os.path.join(tempfile.mkdtemp(), "t"))
     assert result.rows_after == 4
+
+
+def test_backfill_read_survives_days_typed_differently(spark):
+    from questlog.sources import landing
+    root = os.path.join(tempfile.mkdtemp(), "landing")
+    day1 = spark.createDataFrame([("a", "level_complete", 3)], "event_id string, event_type string, level_number long")
+    day2 = spark.createDataFrame([("b", "level_complete", 4.0)], "event_id string, event_type string, level_number double")
+    day1.write.parquet(os.path.join(root, "date=2026-01-01"))
+    day2.write.parquet(os.path.join(root, "date=2026-01-02"))
+    back = landing.read_landing_backfill(spark, root)
+    got = sorted((r.event_id, r.level_number, r.landing_date) for r in back.collect())
+    assert got == [("a", 3.0, "2026-01-01"), ("b", 4.0, "2026-01-02")]
