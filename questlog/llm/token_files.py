@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,17 @@ from pyspark.sql import functions as F
 from questlog.llm.words import pieces, texts_of, word_values, words_of
 
 BLOCK_IDS = 1024
+#: Text per record, about.
+RECORD_BYTES = 6 << 20
 #: Selector: ids per word and bits per id. Selector 0 is an escape.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], np.int64)
 WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64)
-#: Distinct words whose ids a worker remembers between batches.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose ids a worker remembers at least, most recently used ones first.
+REMEMBERED_WORDS = 300_000
+#: Texts or words handed to the tokenizer at once; its result objects are large.
+ENCODED_AT_ONCE = 4_096
+#: Marks that a tokenizer with ``words_apart`` must keep separate from letters before them.
+MARKS = ".,;:!?|*$%&#"
 
 RECORDS = ("part int, record int, first long, doc_ids array<long>, n_tokens array<long>, "
            "words binary, blocks binary, escapes binary")
@@ -91,11 +99,25 @@ def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
     return out
 
 
+class _LetterForms(dict):
+    """What a tokenizer's normaliser and byte mapping make of a letter, looked up once each."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        plain = self.tokenizer.normalizer.normalize_str(chr(code))
+        self[code] = "".join(t for t, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+        return self[code]
+
+
 class Encoder:
     """Encodes batches of texts with a tokenizer file.
 
-    With ``words_apart`` the tokenizer must drop white space and never join across a blank;
-    then each distinct blank-separated word is encoded once and its ids are reused.
+    With ``words_apart`` the tokenizer must drop white space, treat letters one by one before
+    it merges them, and keep each run of letters, and of ``MARKS`` after it, as one unit. Then each distinct blank-separated
+    word is encoded once, and words of letters go straight to the tokenizer's merge model.
     """
 
     def __init__(self, tokenizer_file: str, words_apart: bool):
@@ -104,11 +126,40 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.words_apart = words_apart
+        self.letters = _LetterForms(self.tokenizer) if words_apart else None
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in
-                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes()
+                for start in range(0, len(texts), ENCODED_AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[start:start + ENCODED_AT_ONCE],
+                                                          add_special_tokens=False)]
+
+    def _encoded_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        merge, out, rest, split = self.tokenizer.model.tokenize, {}, [], []
+        for word in words:
+            text = word.decode()
+            if not text.isalpha():
+                letters = text.rstrip(MARKS)
+                if letters.isalpha():
+                    split.append((word, letters.encode(), word[len(letters.encode()):]))
+                else:
+                    rest.append(word)
+            elif text.isascii():
+                out[word] = array("I", [t.id for t in merge(text.lower())]).tobytes()
+            elif is_normalized("NFC", text):
+                out[word] = array("I", [t.id for t in
+                                        merge(text.translate(self.letters))]).tobytes()
+            else:
+                rest.append(word)
+        out.update(zip(rest, self._encoded([w.decode() for w in rest]), strict=True))
+        if split:
+            parts = {p for _, letters, marks in split for p in (letters, marks)}
+            known = {p: self.known.get(p) or self.older.get(p) or out.get(p) for p in parts}
+            known.update(self._encoded_words([p for p in parts if known[p] is None]))
+            out.update((word, known[letters] + known[marks]) for word, letters, marks in split)
+        return out
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and how many each text has."""
@@ -121,11 +172,17 @@ class Encoder:
         words = words_of(texts, not_blank)
         found = word_values(texts, words, lower=False).dictionary_encode()
         distinct = found.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, distinct
-        self.known.update(zip(new, self._encoded([w.decode() for w in new]), strict=True))
-        parts = [self.known[w] for w in distinct]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.older = {}, self.known
+        known, older, new = self.known, self.older, []
+        for word in distinct:
+            if word not in known:
+                if word in older:
+                    known[word] = older[word]
+                else:
+                    new.append(word)
+        known.update(self._encoded_words(new))
+        parts = [known[w] for w in distinct]
         ids = np.frombuffer(b"".join(parts), np.uint32)
         sizes = np.array([len(p) // 4 for p in parts], np.int64)
         index = found.indices.to_numpy()
@@ -153,7 +210,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file, words_apart)
         part, first = TaskContext.get().partitionId(), 0
-        for number, batch in enumerate(pieces(batches)):
+        for number, batch in enumerate(pieces(batches, max_bytes=RECORD_BYTES)):
             ids, counts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             words, blocks, escapes = pack(ids)

@@ -46,7 +46,7 @@ class Words(NamedTuple):
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``max_bytes`` of text, or one row."""
     for batch in batches:
         if not batch.num_rows:
