@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.llm import (decontaminate, language_id, simhash_dedup, source_mix, token_files,
-                          toxicity)
+                          toxicity, vector_search)
 from questlog.sources.workspace import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -73,3 +73,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and of which items."""
     return decontaminate.benchmark_overlap(_table(spark, data_dir, "documents"),
                                            _table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"),
+                                         F.col("vec_id") % 20 == 0)
