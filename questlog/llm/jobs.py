@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm import (decontaminate, language_id, simhash_dedup, source_mix, token_files,
-                          toxicity, vector_search)
+from questlog.llm import (decontaminate, language_id, simhash_dedup, source_mix, suffix_dedup,
+                          token_files, toxicity, vector_search)
 from questlog.sources.workspace import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -28,6 +28,13 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages seen earlier, and a digest of the rest."""
+    return (suffix_dedup.cut_repeats(_table(spark, data_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans",
+                    F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     return source_mix.mix(_table(spark, data_dir, "documents")).drop("source")

@@ -69,7 +69,7 @@ def texts_of(column: pa.Array) -> Texts:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"" if pa.types.is_binary(column.type) else "")
     column = column.cast(pa.large_binary())
     if not len(column):
         return Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64))
