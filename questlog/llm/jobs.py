@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm import (decontaminate, language_id, simhash_dedup, source_mix, suffix_dedup,
-                          token_files, toxicity, vector_search)
+from questlog.llm import (decontaminate, language_id, line_dedup, simhash_dedup, source_mix,
+                          suffix_dedup, token_files, toxicity, vector_search)
 from questlog.sources.workspace import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -40,6 +40,11 @@ def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_mix.mix(_table(spark, data_dir, "documents")).drop("source")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of every document are near copies of a line seen earlier."""
+    return line_dedup.surplus_lines(_table(spark, data_dir, "documents"))
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents into token files and report position, length and checksum of each."""
     return encode_documents(spark, _table(spark, data_dir, "documents"))

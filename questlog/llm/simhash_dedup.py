@@ -55,7 +55,7 @@ def _shingle_hashes(texts: Texts, words: Words, length: int) -> tuple[np.ndarray
     return hashes, first
 
 
-def _majority_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+def majority_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For each text the 64 bits that are set in more than half of its hashes."""
     out = np.zeros(len(first) - 1, np.uint64)
     rows = np.flatnonzero(np.diff(first))
@@ -85,7 +85,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             texts = texts_of(batch.column("text"))
             hashes, first = _shingle_hashes(texts, words_of(texts, NOT_SPACE), shingle_words)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(_majority_bits(hashes, first).view(np.int64))],
+                [batch.column("doc_id"), pa.array(majority_bits(hashes, first).view(np.int64))],
                 names=["doc_id", "bits"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -168,17 +168,18 @@ def _connect(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         parent[np.maximum(ra, rb)] = np.minimum(ra, rb)
 
 
-def fingerprint_links(entries: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``a``, ``b`` between ``id`` of entries with ``bits`` at most ``max_bits`` apart.
+def file_by_blocks(entries: DataFrame, max_bits: int) -> DataFrame:
+    """``entries`` once per block of their ``bits``, so that close ones share a ``GROUP``.
 
-    ``bits`` are distinct. Not every close pair is returned, but enough to connect all of them.
+    ``bits`` come rotated, with the block of ``width`` bits in front; other columns are kept.
     """
     edges = [round(64 * i / (max_bits + 1)) for i in range(max_bits + 2)]
     blocks = F.array(*[F.struct(F.lit(i).alias("block"), F.lit(a).alias("from"),
                                 F.lit(b - a).alias("width"))
                        for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))])
-    filed = (entries.select("id", "bits", F.explode(blocks).alias("at"))
-             .selectExpr("id", "at.block AS block", "at.width AS width",
+    others = [c for c in entries.columns if c != "bits"]
+    filed = (entries.select("*", F.explode(blocks).alias("at"))
+             .selectExpr(*others, "at.block AS block", "at.width AS width",
                          "shiftleft(bits, at.from) | CASE WHEN at.from = 0 THEN 0L ELSE "
                          "shiftrightunsigned(bits, 64 - at.from) END AS bits")
              .withColumn("leading", F.expr("shiftrightunsigned(bits, 64 - width)")))
@@ -190,41 +191,58 @@ def fingerprint_links(entries: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
              .withColumn("part", F.expr("pmod(xxhash64(bits), coalesce(parts, 1))"))
              .withColumn("other", F.explode(F.expr("sequence(0, coalesce(parts, 1) - 1)")))
              .withColumn("cell", F.expr("least(part, other) * 1000003L + greatest(part, other)")))
-    key = ["block", "leading", "cell"]
-    return (filed.select(*key, "bits", "id", "width").repartition(*key)
-            .sortWithinPartitions(*key, "bits")
-            .mapInArrow(lambda batches: _join_groups(batches, max_bits), "a long, b long"))
+    return (filed.select(*GROUP, "bits", "width", *others).repartition(*GROUP)
+            .sortWithinPartitions(*GROUP, "bits"))
 
 
-def _join_groups(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
-    """Join the tries of whole groups, a batch at a time; the last group waits for its rest."""
-    held: list[pa.RecordBatch] = []
+GROUP = ["block", "leading", "cell"]
 
-    def joined(table: pa.Table) -> pa.RecordBatch:
-        get = {c: table[c].to_numpy() for c in table.column_names}
-        keys, ids = get["bits"].view(np.uint64), get["id"]
-        new = np.ones(len(keys), bool)
-        new[1:] = np.any([get[c][1:] != get[c][:-1] for c in ("block", "leading", "cell")], 0)
-        parent = trie_links(keys, np.append(np.flatnonzero(new), len(keys)), max_bits,
-                            int(get["width"].min()))
-        linked = np.flatnonzero(parent != np.arange(len(keys)))
-        return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[parent[linked]])],
-                                          names=["a", "b"])
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted record batches cut so that no ``GROUP`` is split; the last one waits for its rest."""
+    held: list[pa.RecordBatch] = []
+    key = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        last = [batch.column(c)[batch.num_rows - 1].as_py() for c in ("block", "leading", "cell")]
-        same = np.all([batch.column(c).to_numpy() == v for c, v in
-                       zip(("block", "leading", "cell"), last, strict=True)], 0)
-        cut = int(np.argmax(same))
-        if cut or held and any(held[-1].column(c)[held[-1].num_rows - 1].as_py() != v for c, v in
-                               zip(("block", "leading", "cell"), last, strict=True)):
-            yield joined(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+        last = [batch.column(c)[batch.num_rows - 1].as_py() for c in GROUP]
+        cut = int(np.argmax(np.all([batch.column(c).to_numpy() == v
+                                    for c, v in zip(GROUP, last, strict=True)], 0)))
+        if held and (cut or last != key):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
             held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
         held.append(batch.slice(cut))
+        key = last
     if held:
-        yield joined(pa.Table.from_batches(held))
+        yield pa.Table.from_batches(held)
+
+
+def group_bounds(table: pa.Table) -> np.ndarray:
+    """Where each group of a table of whole groups begins, and the end of the last."""
+    new = np.ones(table.num_rows, bool)
+    new[1:] = np.any([np.diff(table[c].to_numpy()) != 0 for c in GROUP], 0)
+    return np.append(np.flatnonzero(new), table.num_rows)
+
+
+def fingerprint_links(entries: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links ``a``, ``b`` between ``id`` of entries with ``bits`` at most ``max_bits`` apart.
+
+    ``bits`` are distinct. Not every close pair is returned, but enough to connect all of them.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            ids = table["id"].to_numpy()
+            parent = trie_links(table["bits"].to_numpy().view(np.uint64), group_bounds(table),
+                                max_bits, int(table["width"].to_numpy().min()))
+            linked = np.flatnonzero(parent != np.arange(len(ids)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[linked]), pa.array(ids[parent[linked]])], names=["a", "b"])
+
+    return file_by_blocks(entries.select("id", "bits"), max_bits).mapInArrow(
+        join, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
