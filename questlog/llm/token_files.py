@@ -32,12 +32,12 @@ from questlog.llm.words import pieces, texts_of, word_values, words_of
 
 BLOCK_IDS = 1024
 #: Text per record, about.
-RECORD_BYTES = 6 << 20
+RECORD_BYTES = 3 << 20
 #: Selector: ids per word and bits per id. Selector 0 is an escape.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], np.int64)
 WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64)
 #: Distinct words whose ids a worker remembers at least, most recently used ones first.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 60_000
 #: Texts or words handed to the tokenizer at once; its result objects are large.
 ENCODED_AT_ONCE = 4_096
 #: Marks that a tokenizer with ``words_apart`` must keep separate from letters before them.

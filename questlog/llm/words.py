@@ -58,6 +58,8 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Workers outlive their tasks; what this one no longer needs goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(column: pa.Array) -> np.ndarray:
