@@ -148,7 +148,7 @@ class Encoder:
                     rest.append(word)
             elif text.isascii():
                 out[word] = array("I", [t.id for t in merge(text.lower())]).tobytes()
-            elif is_normalized("NFC", text):
+            elif is_normalized("NFC", text) and text.lower().isalpha():
                 out[word] = array("I", [t.id for t in
                                         merge(text.translate(self.letters))]).tobytes()
             else:
