@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.operators import enrichment, maintenance, models, monitoring, quality
+from questlog.operators.cleaning import rejected_rows
 from questlog.plans import daily, ingest, marts
 from questlog.plans import tables as t
-from questlog.schema import LANDING_DAY_COLUMN
+from questlog.schema import EVENT_PARTITION_COLUMNS, LANDING_DAY_COLUMN
 from questlog.sources import event_table
-from questlog.sources.workspace import new_run_dir, shared_dir
+from questlog.sources.workspace import new_run_dir
 
 
 # --- models ---------------------------------------------------------------------------------
@@ -234,8 +235,11 @@ def rejected_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed rows that fail validation into their own folder, away from the
     event table, and return what was quarantined."""
     quarantine = new_run_dir(spark, "quarantine")
-    monitoring.quarantine_rejected(t.raw_events(spark, data_dir), quarantine)
-    return monitoring.rejected_event_rows(spark.read.parquet(quarantine))
+    raw = t.raw_events(spark, data_dir)
+    monitoring.quarantine_rejected(raw, quarantine)
+    # With the schema given, a quarantine that stayed empty reads as no rows.
+    return monitoring.rejected_event_rows(
+        spark.read.schema(rejected_rows(raw).schema).parquet(quarantine))
 
 
 def duplicate_event_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,24 +279,25 @@ def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.table_detail(spark, _written_event_table(spark, data_dir))
 
 
-def _checkpointed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean events computed once and saved to the shared checkpoint folder, for jobs that
-    read them many times; later reads (and recovery after a lost executor) start there."""
-    shared_dir(spark)
-    return t.events(spark, data_dir).checkpoint()
+def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared work folder, for jobs that read it many times. Unlike
+    a checkpoint of rows, the Parquet files still let each reader take only its columns."""
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish views and rebuild every mart from the clean events, persisting sessions once."""
-    ev = _checkpointed_events(spark, data_dir)
+    ev = _written(spark, t.events(spark, data_dir), "events")
     published = marts.materialize_marts(spark, ev, new_run_dir(spark, "marts"))
     return marts.refresh_summary(spark, published)
 
 
 def full_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 44 declared tests over events, sessions, assignments and the marts."""
-    ev = _checkpointed_events(spark, data_dir)
-    sessions = models.session_metrics(ev).checkpoint()
+    ev = _written(spark, t.events(spark, data_dir), "events")
+    sessions = _written(spark, models.session_metrics(ev), "sessions")
     return marts.run_declared_tests(spark, ev, sessions,
                                     t.read_table(spark, data_dir, "country_rates"))
 
@@ -316,8 +321,8 @@ def compaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the event table as daily appends would leave it (many small files), compact it,
     and report per table version its data files and rows: compaction keeps every row."""
     fragmented = new_run_dir(spark, "event-table-fragmented")
-    event_table.write_event_table(t.events(spark, data_dir), fragmented, mode="overwrite",
-                                  files_per_partition=4)
+    (maintenance.align_partitions(t.events(spark, data_dir), spread=4)
+     .write.partitionBy(*EVENT_PARTITION_COLUMNS).parquet(fragmented))
     compacted = new_run_dir(spark, "event-table-compacted")
     maintenance.compact_table(spark, fragmented, compacted)
     return maintenance.table_summary(spark, {"before": fragmented, "after": compacted})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from questlog.schema import EVENT_PARTITION_COLUMNS
 
 ZORDER_COLUMNS = ("user_id", "event_timestamp")
-ZORDER_BITS = 10
+ZORDER_BITS = 8
 
 
 def align_partitions(df: DataFrame, cols: Sequence[str] = EVENT_PARTITION_COLUMNS,
@@ -47,47 +47,57 @@ def compact_table(spark: SparkSession, src: str, dst: str,
     )
 
 
-def _sort_key(df: DataFrame, col: str) -> Column:
-    """An order-preserving numeric key of ``col``: epoch microseconds for times, the first
-    seven bytes as a big-endian number for text, the value itself for numbers."""
-    typ = df.schema[col].dataType.simpleString()
-    c = F.col(col)
+def _numeric_key(df: DataFrame, col: str) -> Column:
+    """An order-preserving number for times, dates and numbers."""
+    typ, c = df.schema[col].dataType.simpleString(), F.col(col)
     if typ.startswith("timestamp"):
         return F.unix_micros(c.cast("timestamp")).cast("double")
-    if typ == "date":
-        return F.unix_date(c).cast("double")
-    if typ == "string":
-        head = F.substring(F.rpad(c, 7, "\u0000"), 1, 7)
-        return F.conv(F.hex(F.encode(head, "UTF-8")).substr(1, 14), 16, 10).cast("double")
-    return c.cast("double")
+    return (F.unix_date(c) if typ == "date" else c).cast("double")
+
+
+def _bucket_numbers(df: DataFrame, col: str, out: str, buckets: int,
+                    relative_error: float) -> DataFrame:
+    """Add ``out``: the quantile bucket of a numeric column, 0 for NULL."""
+    key = F.coalesce(_numeric_key(df, col), F.lit(-1.0))
+    keyed = df.withColumn("_key", key)
+    cuts = keyed.approxQuantile("_key", [i / buckets for i in range(1, buckets)], relative_error)
+    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    return Bucketizer(splits=splits, inputCol="_key", outputCol=out,
+                      handleInvalid="keep").transform(keyed).drop("_key")
+
+
+def _bucket_text(df: DataFrame, col: str, out: str, buckets: int) -> DataFrame:
+    """Add ``out``: the range of the sorted distinct values that a text falls into.
+
+    Whole values are compared, so ids that share a long prefix still separate.
+    """
+    ranges = (df.select(F.col(col).alias("_value")).where(F.col(col).isNotNull()).distinct()
+              .repartitionByRange(buckets, "_value")
+              .select("_value", F.spark_partition_id().cast("double").alias(out)))
+    return (df.join(ranges, F.col(col) == F.col("_value"), "left").drop("_value")
+            .fillna(0.0, [out]))
 
 
 def z_value(df: DataFrame, cols: Sequence[str] = ZORDER_COLUMNS, bits: int = ZORDER_BITS,
             relative_error: float = 0.001) -> DataFrame:
-    """Add ``_z``: the bit-interleaved quantile buckets of ``cols``.
+    """Add ``_z``: the bit-interleaved buckets of ``cols``, ``2^bits`` for each.
 
-    Each column is cut into ``2^bits`` buckets at approximate quantiles, so buckets hold equal
-    shares of rows even when values are skewed; hashing would scatter neighbours and defeat
-    min/max skipping. The quantile boundaries are a few thousand numbers computed by a
-    distributed sketch, and bucketing is a JVM-side binary search.
+    Buckets are ranges of the sorted values; hashing would scatter neighbours and defeat
+    min/max skipping.
     """
-    keyed = df.withColumns({f"_k{i}": F.coalesce(_sort_key(df, c), F.lit(-1.0))
-                            for i, c in enumerate(cols)})
-    n = 2 ** bits
-    probs = [i / n for i in range(1, n)]
-    cuts = keyed.approxQuantile([f"_k{i}" for i in range(len(cols))], probs, relative_error)
-    for i, boundaries in enumerate(cuts):
-        splits = [float("-inf")] + sorted(set(boundaries)) + [float("inf")]
-        keyed = Bucketizer(splits=splits, inputCol=f"_k{i}", outputCol=f"_b{i}",
-                           handleInvalid="keep").transform(keyed)
+    keyed = df
+    for i, c in enumerate(cols):
+        if df.schema[c].dataType.simpleString() == "string":
+            keyed = _bucket_text(keyed, c, f"_b{i}", 2 ** bits)
+        else:
+            keyed = _bucket_numbers(keyed, c, f"_b{i}", 2 ** bits, relative_error)
     z = F.lit(0).cast("long")
     for bit in range(bits):
         for i in range(len(cols)):
             b = F.col(f"_b{i}").cast("long")
             z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)),
                                         bit * len(cols) + i))
-    return keyed.withColumn("_z", z).drop(*[f"_k{i}" for i in range(len(cols))],
-                                           *[f"_b{i}" for i in range(len(cols))])
+    return keyed.withColumn("_z", z).drop(*[f"_b{i}" for i in range(len(cols))])
 
 
 def zorder_table(spark: SparkSession, src: str, dst: str,

@@ -42,7 +42,7 @@ def landing_volume(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFram
         listing.filter(day != "")
         .groupBy(day.alias("_day"))
         .agg(F.count(F.lit(1)).alias("file_count"), F.sum("size_bytes").alias("total_bytes"))
-        .select(F.to_date("_day").alias("date"), "file_count", "total_bytes")
+        .select(F.col("_day").try_cast("date").alias("date"), "file_count", "total_bytes")
         .filter(F.col("date").isNotNull())
     )
 
@@ -159,7 +159,7 @@ def quarantine_rejected(raw: DataFrame, path: str) -> None:
     """Write every landed row that fails validation, whole and with its ``reason``, to
     ``path`` (partitioned by landing day), kept apart from the event table."""
     (
-        rejected_rows(raw).repartition(LANDING_DAY_COLUMN).write.mode("append")
+        rejected_rows(raw).hint("rebalance", LANDING_DAY_COLUMN).write.mode("append")
         .partitionBy(LANDING_DAY_COLUMN).parquet(path)
     )
 

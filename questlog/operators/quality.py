@@ -215,7 +215,9 @@ def evaluate_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
     columns = sorted({r["column_name"] for r in rules.select("column_name").distinct().collect()
                       if r["column_name"] in df.columns})
     counts = _value_counts(df, columns)
-    joined = rules.join(counts, "column_name", "left")
+    # The large side is joined inner, so it is never dealt out by its few column names; rules
+    # without any value come back in the last step.
+    joined = counts.join(rules, "column_name")
     is_null = F.col("value").isNull() & F.col("n").isNotNull()
     outside = ~F.coalesce(F.array_contains("accepted_values", F.col("value")), F.lit(False))
     fail = (
@@ -225,8 +227,10 @@ def evaluate_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
         .when(F.col("rule_type") == "accepted_values",
               F.when(F.col("value").isNotNull() & outside, F.lit(1)))
     )
-    out = joined.groupBy("rule_id", "rule_type", "column_name").agg(
-        F.coalesce(F.sum(fail), F.lit(0)).cast("bigint").alias("failures"))
+    found = joined.groupBy("rule_id").agg(F.sum(fail).alias("_n"))
+    out = rules.join(found, "rule_id", "left").select(
+        "rule_id", "rule_type", "column_name",
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("failures"))
     return out.withColumn("passed", F.col("failures") == 0)
 
 

@@ -97,7 +97,8 @@ def declared_tests(ev: DataFrame, sessions: DataFrame, marts: dict[str, DataFram
 
     def accepted(table, df, col, values):
         tests.append((table, "accepted_values", col,
-                      df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*values))))
+                      df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*values))
+                      .select(col).distinct()))
 
     for col in quality.NOT_NULL_EVENT_COLUMNS:
         not_null("staged_events", ev, col)

@@ -103,7 +103,7 @@ def write_landing_parquet(df: DataFrame, root: str, date_col: str = LANDING_DAY_
     present in ``df`` (dynamic partition overwrite)."""
     (
         df.withColumnRenamed(date_col, LANDING_PARTITION)
-        .repartition(LANDING_PARTITION)
+        .hint("rebalance", LANDING_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
@@ -116,7 +116,7 @@ def write_landing_json(df: DataFrame, root: str, date_col: str = LANDING_DAY_COL
     """Write a JSON Lines copy of raw events per landing day, for debugging and replays."""
     (
         df.withColumnRenamed(date_col, LANDING_PARTITION)
-        .repartition(LANDING_PARTITION)
+        .hint("rebalance", LANDING_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(LANDING_PARTITION)

@@ -13,19 +13,18 @@ from pyspark.sql import functions as F
 from questlog.functions.validation import valid_raw_row
 from questlog.operators import models, quality
 from questlog.operators.models import _is
-from questlog.schema import ATTRIBUTES, LANDING_DAY_COLUMN
-from questlog.functions.rounding import money
+from questlog.schema import LANDING_DAY_COLUMN
 from questlog.streaming.landing import (
     BATCH_COLUMN,
-    accept_new_events,
+    events_of,
     landing_stream,
     latest_version,
+    newest_results,
+    read_copies,
     run_to_end,
+    store_copies,
 )
 
-SESSION_KEYS = ["session_id", "user_id", *ATTRIBUTES]
-DAU_KEYS = ["date", "country_code"]
-
 
 # --- load volume --------------------------------------------------------------------------------
 
@@ -80,13 +79,16 @@ def row_check_violations(ev: DataFrame, rates: DataFrame) -> DataFrame:
 
 def row_checks(spark: SparkSession, landing_root: str, rates: DataFrame, out: str,
                checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Check each micro-batch's newly accepted events and write their violations to
-    ``out/violations/batch_id=N`` as they are found; ``read_row_checks`` reads them all."""
+    """Check the events of each micro-batch and write their violations to
+    ``out/violations/batch_id=N``. An event is checked again when another copy of it arrives;
+    ``read_row_checks`` takes the last verdict on each."""
     raw = landing_stream(spark, landing_root, max_files_per_trigger)
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        new = accept_new_events(spark, batch, batch_id, f"{out}/events")
-        (row_check_violations(new, rates).write.mode("overwrite")
+        store_copies(batch, batch_id, f"{out}/copies")
+        copies = read_copies(spark, f"{out}/copies", batch_id)
+        ids = copies.filter(F.col(BATCH_COLUMN) == batch_id)
+        (row_check_violations(events_of(copies, ids), rates).write.mode("overwrite")
          .parquet(f"{out}/violations/{BATCH_COLUMN}={batch_id}"))
 
     q = (raw.writeStream.foreachBatch(check).option("checkpointLocation", checkpoint)
@@ -95,25 +97,19 @@ def row_checks(spark: SparkSession, landing_root: str, rates: DataFrame, out: st
 
 
 def read_row_checks(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/violations").select("check_name", "event_id")
+    checked = spark.read.parquet(f"{out}/copies").select("event_id", BATCH_COLUMN)
+    return newest_results(spark.read.parquet(f"{out}/violations"), checked, "event_id").select(
+        "check_name", "event_id")
 
 
 # --- sessions and daily actives --------------------------------------------------------------
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def read_sessions(spark: SparkSession, out: str, upto_batch: int | None = None) -> DataFrame:
-    """The session table: the newest version of each session."""
-    versions = spark.read.parquet(f"{out}/sessions")
+    """The session table: of each session id the rows that rebuilt it last."""
+    rows, rebuilt = (spark.read.parquet(f"{out}/{name}") for name in ("sessions", "session_ids"))
     if upto_batch is not None:
-        versions = versions.filter(F.col(BATCH_COLUMN) <= upto_batch)
-    return latest_version(versions, SESSION_KEYS).drop(BATCH_COLUMN)
+        rows, rebuilt = (d.filter(F.col(BATCH_COLUMN) <= upto_batch) for d in (rows, rebuilt))
+    return newest_results(rows, rebuilt, "session_id").drop(BATCH_COLUMN)
 
 
 def read_daily_active_users(spark: SparkSession, out: str) -> DataFrame:
@@ -126,70 +122,41 @@ def read_daily_active_users(spark: SparkSession, out: str) -> DataFrame:
         "avg_session_duration_seconds", "total_revenue_usd", "total_ad_revenue_usd")
 
 
-_SUMMED = ("total_events", "levels_completed", "purchases_in_session", "ads_watched")
-
-
-def combine_sessions(previous: DataFrame, partial: DataFrame) -> DataFrame:
-    """Merge sessions computed over disjoint sets of events into one row per session.
-
-    Every session metric is a min, max, count or sum, so combining the current version of a
-    session with the metrics of its newly arrived events gives exactly the metrics over all of
-    its events.
-    """
-    both = previous.unionByName(partial)
-    out = both.groupBy(*SESSION_KEYS).agg(
-        F.min("event_date").alias("event_date"),
-        F.min("session_start_time").alias("session_start_time"),
-        F.max("session_end_time").alias("session_end_time"),
-        *[F.sum(c).cast("bigint").alias(c) for c in _SUMMED],
-        F.sum(money("session_revenue_usd")).alias("_rev"),
-        F.sum(money("ad_revenue_usd")).alias("_ad_rev"),
-    )
-    return out.select(
-        *SESSION_KEYS, "event_date", "session_start_time", "session_end_time",
-        (F.unix_seconds("session_end_time") - F.unix_seconds("session_start_time"))
-        .cast("bigint").alias("session_duration_seconds"),
-        *_SUMMED,
-        F.col("_rev").cast("double").alias("session_revenue_usd"),
-        F.col("_ad_rev").cast("double").alias("ad_revenue_usd"),
-        (F.col("purchases_in_session") > 0).alias("had_purchase"),
-    )
-
-
 def session_stream(spark: SparkSession, landing_root: str, out: str, checkpoint: str,
                    with_daily_active_users: bool = False,
                    max_files_per_trigger: int | None = None) -> None:
     """Maintain the session table (and optionally daily active users) under ``out``.
 
-    Each micro-batch accepts its new events, computes their session metrics, combines them
-    with the current versions of the same sessions and upserts the result: new versions go to
-    ``sessions/batch_id=N``. With daily active users, the batch then recomputes every date
-    that a changed session had or now has, from the session table as of this batch, and
-    writes those dates' rows to ``dau/batch_id=N`` (and the dates to ``dau_dates``, so a date
-    whose rows all moved away is replaced by nothing).
+    Each micro-batch stores its copies, finds the sessions that its events belong to now or
+    belonged to before, and rebuilds those from the best copies of their events. New versions
+    go to ``sessions/batch_id=N`` and the ids to ``session_ids``, so a session that lost all its
+    events is replaced by nothing. With daily active users, every date that a rebuilt session
+    had or now has is recomputed the same way, in ``dau`` and ``dau_dates``.
     """
     raw = landing_stream(spark, landing_root, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        new = accept_new_events(spark, batch, batch_id, f"{out}/events")
-        partial = models.session_metrics(new)
-        has_previous = batch_id > 0 and _exists(spark, f"{out}/sessions")
-        before = read_sessions(spark, out, upto_batch=batch_id - 1) if has_previous else None
-        if before is not None:
-            keys = partial.select(*SESSION_KEYS)
-            previous = before.join(keys, _null_safe(before, keys, SESSION_KEYS), "left_semi")
-            changed = combine_sessions(previous, partial)
-        else:
-            previous, changed = None, partial
-        changed.write.mode("overwrite").parquet(f"{out}/sessions/{BATCH_COLUMN}={batch_id}")
+        store_copies(batch, batch_id, f"{out}/copies")
+        copies = read_copies(spark, f"{out}/copies", batch_id)
+        ids = copies.filter(F.col(BATCH_COLUMN) == batch_id)
+        # A session is touched if any copy of these events, counted or not, names it.
+        touched = (copies.join(ids.select("event_id").distinct(), "event_id", "left_semi")
+                   .select("session_id").distinct())
+        this = f"{BATCH_COLUMN}={batch_id}"
+        touched.write.mode("overwrite").parquet(f"{out}/session_ids/{this}")
+        touched = spark.read.parquet(f"{out}/session_ids/{this}")
+        members = copies.join(touched, "session_id", "left_semi")
+        events = events_of(copies, members).join(touched, "session_id", "left_semi")
+        models.session_metrics(events).write.mode("overwrite").parquet(f"{out}/sessions/{this}")
         if not with_daily_active_users:
             return
         current = read_sessions(spark, out, upto_batch=batch_id)
-        touched = spark.read.parquet(f"{out}/sessions/{BATCH_COLUMN}={batch_id}")
-        dates = touched.select(F.col("event_date").alias("date"))
-        if previous is not None:
-            dates = dates.unionByName(previous.select(F.col("event_date").alias("date")))
-        dates = dates.distinct()
+        dates = spark.read.parquet(f"{out}/sessions/{this}").select("event_date")
+        if batch_id > 0:
+            before = read_sessions(spark, out, upto_batch=batch_id - 1)
+            dates = dates.union(before.join(touched, "session_id", "left_semi")
+                                .select("event_date"))
+        dates = dates.select(F.col("event_date").alias("date")).distinct()
         dates.write.mode("overwrite").parquet(f"{out}/dau_dates/{BATCH_COLUMN}={batch_id}")
         affected = current.join(dates.withColumnRenamed("date", "event_date"), "event_date",
                                 "left_semi")
@@ -199,8 +166,3 @@ def session_stream(spark: SparkSession, landing_root: str, out: str, checkpoint:
     q = (raw.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_end(q)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from questlog.streaming.landing import _has_data
-    return _has_data(spark, path)

@@ -4,10 +4,9 @@ Landing day folders (``<root>/date=YYYY-MM-DD/``) are read as a file stream; Spa
 files each micro-batch consumed in the query's checkpoint, so a restarted query resumes where it
 stopped. No watermark is used anywhere, so an event landing days late still updates its own day.
 
-De-duplication on ``event_id`` spans the whole stream and follows the batch load's rule: inside
-a micro-batch the earliest-ingested copy wins, and a copy whose id an earlier micro-batch
-already accepted is dropped. Accepted events are kept as the stream's event store (one folder
-per micro-batch), which is also the state a restart resumes from.
+De-duplication on ``event_id`` spans the whole stream and follows the batch load's rule: the
+earliest-ingested copy counts, whenever it arrives. Every micro-batch stores the copies it
+brought (one folder each), and results that a new copy can change are rebuilt from that store.
 
 Sinks that must replace earlier results (sessions, daily active users) are written per
 micro-batch under ``batch_id=N``; a replayed batch overwrites only its own folder, which makes
@@ -20,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from questlog.operators.cleaning import clean_events
-from questlog.schema import EVENT_SCHEMA, LANDING_DAY_COLUMN, LANDING_SCHEMA
+from questlog.operators.cleaning import clean_events, dedup_earliest, validate_events
+from questlog.schema import LANDING_DAY_COLUMN, LANDING_SCHEMA
 from questlog.sources.landing import LANDING_PARTITION, conform_landing
 
 BATCH_COLUMN = "batch_id"
-_STORE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+_STORE_SCHEMA = T.StructType(LANDING_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
 
 
 def landing_file_schema() -> T.StructType:
@@ -45,33 +44,28 @@ def landing_stream(spark: SparkSession, landing_root: str,
                            .drop(LANDING_PARTITION))
 
 
-def accept_new_events(spark: SparkSession, batch: DataFrame, batch_id: int,
-                      store: str) -> DataFrame:
-    """Clean the landed rows of one micro-batch and keep those whose ``event_id`` no earlier
-    micro-batch accepted; store them under ``store/batch_id=N`` and return them.
+def store_copies(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Keep the valid landed rows of one micro-batch, the earliest copy of each event, under
+    ``store/batch_id=N``; a replayed batch rewrites only its own folder."""
+    (dedup_earliest(validate_events(batch)).write.mode("overwrite")
+     .parquet(f"{store}/{BATCH_COLUMN}={batch_id}"))
 
-    Only folders of earlier batches are matched, so replaying batch N after a failure
-    rewrites the same folder with the same rows.
-    """
-    clean = clean_events(batch)
-    target = f"{store}/{BATCH_COLUMN}={batch_id}"
-    if batch_id > 0 and _has_data(spark, store):
-        seen = (spark.read.schema(_STORE_SCHEMA).parquet(store)
-                .filter(F.col(BATCH_COLUMN) < batch_id).select("event_id"))
-        clean = clean.join(seen, "event_id", "left_anti")
-    clean.write.mode("overwrite").parquet(target)
-    return spark.read.schema(EVENT_SCHEMA).parquet(target)
 
+def read_copies(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
+    """All copies that arrived up to and including micro-batch ``batch_id``."""
+    return (spark.read.schema(_STORE_SCHEMA).parquet(store)
+            .filter(F.col(BATCH_COLUMN) <= batch_id))
 
-def read_event_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(_STORE_SCHEMA).parquet(store).drop(BATCH_COLUMN)
 
+def events_of(copies: DataFrame, ids: DataFrame) -> DataFrame:
+    """The clean events with these ``event_id``: for each the best of its copies so far."""
+    return clean_events(copies.join(ids.select("event_id").distinct(), "event_id", "left_semi"))
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+
+def newest_results(rows: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
+    """Of each key only the rows of the last micro-batch that rebuilt it, which may be none."""
+    newest = rebuilt.groupBy(key).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return rows.join(newest, [key, BATCH_COLUMN]).select(*rows.columns)
 
 
 def latest_version(df: DataFrame, keys: list[str]) -> DataFrame:
