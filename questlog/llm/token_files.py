@@ -37,7 +37,7 @@ RECORD_BYTES = 3 << 20
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], np.int64)
 WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64)
 #: Distinct words whose ids a worker remembers at least, most recently used ones first.
-REMEMBERED_WORDS = 60_000
+REMEMBERED_WORDS = 160_000
 #: Texts or words handed to the tokenizer at once; its result objects are large.
 ENCODED_AT_ONCE = 4_096
 #: Marks that a tokenizer with ``words_apart`` must keep separate from letters before them.
@@ -55,12 +55,16 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     left = BLOCK_IDS - np.arange(n) % BLOCK_IDS
     left = np.minimum(left, n - np.arange(n))
     best = np.full(n, len(COUNTS) - 1, np.int8)
+    # Most ids are short, so they are compared as 32-bit numbers; longer ones only fit alone.
+    short = np.minimum(ids, np.uint64(0xFFFFFFFF)).astype(np.uint32)
     for selector in range(len(COUNTS) - 2, 0, -1):
         count, width = int(COUNTS[selector]), int(WIDTHS[selector])
-        misfits = np.concatenate([[0], np.cumsum(ids >> np.uint64(width) > 0)])
-        fits = np.zeros(n, bool)
-        fits[:max(n - count + 1, 0)] = misfits[count:] == misfits[:max(n - count + 1, 0)]
-        best[fits & (left >= count)] = selector
+        fitting = short < np.uint32(1 << width)
+        starts = np.flatnonzero(fitting[:max(n - count + 1, 0)] & fitting[count - 1:])
+        starts = starts[left[starts] >= count]
+        for i in range(1, count - 1):
+            starts = starts[fitting[starts + i]]
+        best[starts] = selector
     best[wide] = 0
     # Walk all blocks at once: each step emits one word of every unfinished block.
     at = np.arange(0, n, BLOCK_IDS)
@@ -158,6 +162,7 @@ class Encoder:
             parts = {p for _, letters, marks in split for p in (letters, marks)}
             known = {p: self.known.get(p) or self.older.get(p) or out.get(p) for p in parts}
             known.update(self._encoded_words([p for p in parts if known[p] is None]))
+            out.update(known)
             out.update((word, known[letters] + known[marks]) for word, letters, marks in split)
         return out
 
