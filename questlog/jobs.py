@@ -107,6 +107,14 @@ def product_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         t.events(spark, data_dir), t.read_table(spark, data_dir, "product_catalog"))
 
 
+def powerup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.powerup_outcomes(t.events(spark, data_dir))
+
+
+def purchase_lead_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.purchase_lead_up(t.events(spark, data_dir))
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = t.events(spark, data_dir)
     return models.revenue_reconciliation(models.session_metrics(ev), ev)
@@ -262,6 +270,23 @@ def player_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.player_event_timeline(ev, models.busiest_user(ev))
 
 
+def player_sessions_lookup(spark: SparkSession, data_dir: str,
+                           user_id: str | None = None) -> DataFrame:
+    """One player's sessions, from a stored session table of all players clustered by user.
+
+    Without ``user_id`` it is the player with the most events (ties: the smallest id). The id is
+    a plain value in the filter, so files of other players are skipped by their statistics.
+    """
+    by_user = t.sessions(spark, data_dir).repartitionByRange("user_id", "session_start_time")
+    stored = _written(spark, by_user.sortWithinPartitions("user_id", "session_start_time"),
+                      "sessions")
+    if user_id is None:
+        busiest = (stored.groupBy("user_id").agg(F.sum("total_events").alias("events"))
+                   .orderBy(F.desc("events"), "user_id").first())
+        user_id = busiest and busiest["user_id"]
+    return stored.filter(F.col("user_id") == F.lit(user_id))
+
+
 def merge_report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every landing day in order into a new event table, one merge per day."""
     table = new_run_dir(spark, "event-table")

@@ -25,6 +25,7 @@ from questlog.schema import (
     BOOLEAN_COLUMNS,
     DOUBLE_COLUMNS,
     EVENT_SCHEMA,
+    FINAL_TIE_COLUMNS,
     INT_COLUMNS,
     LANDING_DAY_COLUMN,
     REPORTED_COLUMNS,
@@ -78,7 +79,7 @@ def _earliest_copy_window(df: DataFrame, key: str) -> str:
         f"{utc_instant_sql('ingestion_timestamp')} ASC NULLS FIRST",
         f"`{LANDING_DAY_COLUMN}` ASC NULLS FIRST",
         f"({filled}) DESC",
-        *[f"`{c}` ASC NULLS LAST" for c in content],
+        *[f"`{c}` ASC NULLS LAST" for c in (*content, *FINAL_TIE_COLUMNS) if c in df.columns],
     ]
     return f"row_number() OVER (PARTITION BY `{key}` ORDER BY {', '.join(order)})"
 

@@ -449,6 +449,62 @@ def approx_session_duration_quantiles(sessions: DataFrame, accuracy: int = 10000
     )
 
 
+def powerup_outcomes(ev: DataFrame) -> DataFrame:
+    """Per power-up: uses, players, coins spent and how the level ended after the use.
+
+    The completion rate (2 places) counts only uses after which the level was completed or
+    failed; it is NULL when there are none.
+    """
+    outcome = F.col("outcome_after_use")
+    out = ev.filter(_is("powerup_used")).groupBy("powerup_id").agg(
+        F.count(F.lit(1)).alias("uses"),
+        F.count_distinct("user_id").alias("players"),
+        F.coalesce(F.sum("powerup_cost_coins"), F.lit(0)).cast("bigint").alias("coins_spent"),
+        F.count(F.when(outcome == "level_complete", 1)).alias("completed_uses"),
+        F.count(F.when(outcome == "level_fail", 1)).alias("failed_uses"),
+    )
+    ended = F.col("completed_uses") + F.col("failed_uses")
+    return out.withColumn("completion_rate_pct",
+                          ratio_half_up(F.col("completed_uses") * 100, ended, 2))
+
+
+def purchase_lead_up(ev: DataFrame) -> DataFrame:
+    """For each purchase, what the player did earlier in that session: levels, ads and power-ups
+    so far, and the event directly before (time order, ties by event id).
+
+    A session's events are counted hour by hour, and each hour starts from the totals of the
+    hours before it, so a session that never ends is not sorted in one task.
+    """
+    session = ["session_id", "user_id"]
+    counted = {"levels_before": "level_complete", "ads_before": "ad_watched",
+               "powerups_before": "powerup_used"}
+    timed = ev.select(*session, "event_id", "event_type", "event_timestamp", "purchase_context",
+                      F.date_trunc("hour", "event_timestamp").alias("_hour"))
+    event = F.struct("event_timestamp", "event_id", "event_type")
+    earlier = (Window.partitionBy(*session, "_hour").orderBy("event_timestamp", "event_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    within = timed.withColumns({
+        **{name: F.count(F.when(_is(kind), 1)).over(earlier) for name, kind in counted.items()},
+        "_previous": F.last(event).over(earlier),
+    }).filter(_is("purchase_made"))
+
+    hours = timed.groupBy(*session, "_hour").agg(
+        F.max(event).alias("_last"),
+        *[F.count(F.when(_is(kind), 1)).alias(f"_{name}") for name, kind in counted.items()])
+    before = (Window.partitionBy(*session).orderBy("_hour")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select(*session, "_hour", F.last("_last").over(before).alias("_carried"), *[
+        F.coalesce(F.sum(f"_{name}").over(before), F.lit(0)).alias(f"_{name}") for name in counted])
+
+    previous = F.coalesce("_previous", "_carried")
+    return within.join(hours, [*session, "_hour"]).select(
+        "event_id", "user_id", "session_id", "purchase_context",
+        *[(F.col(name) + F.col(f"_{name}")).alias(name) for name in counted],
+        previous["event_type"].alias("previous_event_type"),
+        (F.unix_seconds("event_timestamp") - F.unix_seconds(previous["event_timestamp"]))
+        .alias("seconds_since_previous"))
+
+
 def busiest_user(ev: DataFrame):
     """Scalar column: the user with the most events (ties: smallest user id)."""
     counts = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))

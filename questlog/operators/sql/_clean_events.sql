@@ -83,7 +83,11 @@ copies_ranked AS (
                         reward_value ASC NULLS LAST,
                         revenue_usd ASC NULLS LAST,
                         currency_before ASC NULLS LAST,
-                        currency_after ASC NULLS LAST
+                        currency_after ASC NULLS LAST,
+                        purchase_context ASC NULLS LAST,
+                        powerup_id ASC NULLS LAST,
+                        powerup_cost_coins ASC NULLS LAST,
+                        outcome_after_use ASC NULLS LAST
            ) AS copy_rank
     FROM valid_rows
 ),
@@ -108,7 +112,10 @@ clean_events AS (
         TRY_CAST(reward_value AS INTEGER) AS reward_value,
         TRY_CAST(currency_before AS INTEGER) AS currency_before,
         TRY_CAST(currency_after AS INTEGER) AS currency_after,
-        revenue_usd
+        revenue_usd,
+        purchase_context, powerup_id,
+        TRY_CAST(powerup_cost_coins AS INTEGER) AS powerup_cost_coins,
+        outcome_after_use
     FROM copies_ranked
     WHERE copy_rank = 1
 )

@@ -116,6 +116,9 @@ REPORTED_COLUMNS = (
     "currency_before", "currency_after",
 )
 
+# Compared last, when two copies agree on everything above.
+FINAL_TIE_COLUMNS = ("purchase_context", "powerup_id", "powerup_cost_coins", "outcome_after_use")
+
 # Partition layout of the written event table.
 EVENT_PARTITION_COLUMNS = ("event_date", "event_type")
 

@@ -205,3 +205,16 @@ def test_half_up_rounding_of_exact_ratios(spark):
     df = spark.createDataFrame([(1, 8), (-1, 8), (5, 2000), (2, 3), (1, 0)], "n long, d long")
     got = [r.x for r in df.select(ratio_half_up(F.col("n"), F.col("d"), 2).alias("x")).collect()]
     assert got == [0.13, -0.13, 0.0, 0.67, None]
+
+
+def test_purchase_lead_up_counts_across_hours(spark):
+    session = [("level_complete", ts(1, 9)), ("purchase_made", ts(1, 9)), ("ad_watched", ts(1, 12)),
+               ("purchase_made", ts(2, 0, 0, 5))]
+    rows = [{"event_id": f"e{i}", "user_id": "u", "event_type": kind, "event_timestamp": at}
+            for i, (kind, at) in enumerate(session)]
+    rows.append({"event_id": "other", "user_id": "v", "event_type": "purchase_made",
+                 "event_timestamp": ts(1, 13)})
+    found = {r.event_id: tuple(r)[4:] for r in
+             models.purchase_lead_up(cleaning.clean_events(landed(spark, rows))).collect()}
+    assert found == {"e1": (1, 0, 0, "level_complete", 0), "e3": (1, 1, 0, "ad_watched", 43205),
+                     "other": (0, 0, 0, None, None)}
