@@ -250,6 +250,21 @@ def test_line_removal(spark):
     assert after[1] == f"{long}\nfirst\n" and after[5] == "" and after[3] is None
 
 
+@pytest.mark.parametrize("crowded", [20_000, 2])
+def test_lines_with_one_change_are_found(spark, crowded, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWDED", crowded)
+    monkeypatch.setattr(line_dedup, "COUNTED", 1)
+    letters = random.Random(8)
+    # Made-up lines of 5 to 300 letters, and the same with one letter changed.
+    lines = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+             for n in (5, 8, 9, 10, 24, 29, 30, 40, 49, 50, 80, 128, 159, 160, 300)]
+    changed = [x[:len(x) // 2] + "#" + x[len(x) // 2 + 1:] for x in lines]
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(changed))],
+                                  "doc_id long, text string")
+    found = by_id(line_dedup.surplus_lines(table), "removed_lines")
+    assert found == {1: ([],), 2: (list(range(len(lines))),)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.cut_repeats(empty).count() == 0
