@@ -100,8 +100,9 @@ def window_runs(texts: Texts) -> dict[str, np.ndarray]:
     tail = width - 1 - (hashes[last[:, None] + inside] == least[first][:, None])[:, ::-1].argmax(1)
     return {"row": row[first], "start": first - texts.offsets[row[first]],
             "windows": last - first + 1, "gram": least[first].view(np.int64),
-            "string": (sums[last + width] - sums[first] + (last - first).astype(np.uint64))
-            .view(np.int64),
+            # The sum alone would not tell the order of the substrings.
+            "string": (sums[last + width] - sums[first] + (last - first).astype(np.uint64)
+                       + _mixed(hashes[first] + head.astype(np.uint64))).view(np.int64),
             "anchor": head, "tied": (first + head != last + tail).astype(np.int64)}
 
 

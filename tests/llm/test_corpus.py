@@ -49,6 +49,13 @@ def test_repeated_passages(docs, texts, crowded, monkeypatch):
         [(3 * i, t) for i, t in enumerate(texts)])
 
 
+def test_turned_periodic_texts_are_not_repeats(spark):
+    period = "".join(random.Random(2).choices("abcdefghijklmnopqrstuvwxyz", k=53))
+    rows = [(1, (period * 2)[:100]), (2, (period * 2)[1:101])]
+    found = suffix_dedup.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_id(found, "n_removed") == {1: (0,), 2: (0,)}
+
+
 def test_rows_sharing_an_id_do_not_remove_each_other(spark):
     twice = spark.createDataFrame([(1, "x" * 50 + prose(40))] * 2, "doc_id long, text string")
     assert {r.n_removed for r in suffix_dedup.cut_repeats(twice.limit(2)).collect()} <= {0}
