@@ -11,7 +11,7 @@ and texts are broken up with backslashes, which `unescape` takes out again. The
 texts of the assistant and nothing between them.
 
 Packs end after ``PACK_TOKENS`` tokens or ``PACK_CONVERSATIONS`` conversations; the next one
-repeats the beginning it needs. So a beginning that most conversations share is still spread over
+repeats the beginning it needs, which does not count towards its tokens. So a beginning that most conversations share is still spread over
 many tasks, and the memory of each stays bounded by a pack and one conversation.
 
 Defined cases: null roles and texts are empty; turns are ordered by ``turn``, null first, then by
@@ -69,7 +69,9 @@ def _tokenizer(tokenizer_file: str):
 class _Pack:
     """A part of the prefix tree in depth-first order."""
 
-    def __init__(self):
+    def __init__(self, before: list[tuple[str, str]] | None = None):
+        #: Turns of the conversation before this pack, and the tokens repeated from it.
+        self.before, self.repeated = before or [], 0
         self.tokens: list[int] = []
         self.positions: list[int] = []
         self.turns: list[dict] = []
@@ -82,8 +84,10 @@ class _Pack:
                and self.path[shared][0] == turns[shared]):
             shared += 1
         del self.path[shared:]
-        for turn in turns[shared:]:
+        for number, turn in enumerate(turns[shared:], shared):
             self._append(turn, *ids[turn])
+            if not self.conversations and turns[:number + 1] == self.before[:number + 1]:
+                self.repeated = len(self.tokens)
         self.conversations.append({"conv_id": conv_id, "last_turn": self.path[-1][1]})
 
     def _append(self, turn: tuple[str, str], head: list[int], body: list[int],
@@ -109,7 +113,7 @@ class _Pack:
         self.path.append((turn, len(self.turns) - 1))
 
     def full(self) -> bool:
-        return (len(self.tokens) >= PACK_TOKENS
+        return (len(self.tokens) - self.repeated >= PACK_TOKENS
                 or len(self.conversations) >= PACK_CONVERSATIONS)
 
     def row(self) -> pa.RecordBatch:
@@ -146,7 +150,7 @@ def pack_conversations(turns: DataFrame, tokenizer_file: str) -> DataFrame:
                     current.add(row["conv_id"], turns, ids)
                     if current.full():
                         yield current.row()
-                        current = _Pack()
+                        current = _Pack(turns)
         if current.conversations:
             yield current.row()
 

@@ -245,6 +245,17 @@ def test_chat_round_trip_and_shared_beginnings(spark):
                 range(above, above + turn.end - turn.first))
 
 
+def test_long_shared_beginnings_do_not_fill_packs():
+    # Made-up turns: one longer than a pack, and short answers to it.
+    start, answers = ("user", "long"), [("assistant", str(i)) for i in range(20)]
+    ids = {start: ([1], [2] * chat_format.PACK_TOKENS, [3])} | {a: ([1], [2], [3]) for a in answers}
+    pack = chat_format._Pack([start, ("assistant", "before")])
+    for i, answer in enumerate(answers):
+        pack.add(i, [start, answer], ids)
+        assert not pack.full()
+    assert len(pack.tokens) == chat_format.PACK_TOKENS + 2 + 3 * len(answers)
+
+
 def test_line_removal(spark):
     long = prose(60)
     rows = [(1, f"{long}\nfirst\n\n{long}"), (2, f"FIRST\n{long[:-1]}!\nother"), (3, None),
