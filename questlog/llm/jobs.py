@@ -12,11 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm import (decontaminate, language_id, line_dedup, simhash_dedup, source_mix,
-                          suffix_dedup, token_files, toxicity, vector_search)
+from questlog.llm import (clustering, decontaminate, language_id, line_dedup, piece_encoding,
+                          simhash_dedup, source_mix, suffix_dedup, token_files, toxicity,
+                          vector_search, whitening)
 from questlog.sources.workspace import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 END_ID = 1
 
 
@@ -91,3 +93,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"),
                                          F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates along the four leading components."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and a digest of the text read from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+    encoded = piece_encoding.encode_texts(_table(spark, data_dir, "documents"), model)
+    return piece_encoding.decode_ids(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster, distance and inertia of every embedding after ten rounds over eight clusters."""
+    return clustering.cluster_vectors(_table(spark, data_dir, "embeddings"))
