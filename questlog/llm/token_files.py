@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from questlog.llm.words import pieces, texts_of, word_values, words_of
+from questlog.llm.words import NOT_SPACE, pieces, texts_of, word_values, words_of
 
 BLOCK_IDS = 1024
 #: Text per record, about.
@@ -146,7 +146,9 @@ class Encoder:
             text = word.decode()
             if not text.isalpha():
                 letters = text.rstrip(MARKS)
-                if letters.isalpha():
+                # A letter that normalises to a letter and a mark shares the mark's unit.
+                if letters.isalpha() and (letters.isascii() or is_normalized("NFC", letters)
+                                          and letters.lower().isalpha()):
                     split.append((word, letters.encode(), word[len(letters.encode()):]))
                 else:
                     rest.append(word)
@@ -173,8 +175,7 @@ class Encoder:
             return (np.frombuffer(b"".join(parts), np.uint32),
                     np.array([len(p) // 4 for p in parts], np.int64))
         texts = texts_of(column)
-        not_blank = np.arange(256) != 32
-        words = words_of(texts, not_blank)
+        words = words_of(texts, NOT_SPACE)
         found = word_values(texts, words, lower=False).dictionary_encode()
         distinct = found.dictionary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:

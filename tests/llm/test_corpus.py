@@ -293,3 +293,12 @@ def test_empty_tables(spark):
     assert toxicity.toxicity_scores(empty, toxicity.fit(empty, labels)).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.nearest_vectors(vectors, F.lit(True)).count() == 0
+
+
+def test_every_letter_before_a_mark_encodes_like_the_plain_tokenizer():
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = [c for c in map(chr, [*range(0xD800), *range(0xE000, 0x20000)]) if c.isalpha()]
+    texts = pa.array([c + "," for c in letters] + ["KADİ,\nx", "হয়,\tñ.", "don't\r\n's"])
+    ids, counts = token_files.Encoder(tokenizer, words_apart=True).encode(texts)
+    plain, plain_counts = token_files.Encoder(tokenizer, words_apart=False).encode(texts)
+    assert np.array_equal(ids, plain) and np.array_equal(counts, plain_counts)
