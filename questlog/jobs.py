@@ -15,9 +15,9 @@ from questlog.operators import enrichment, maintenance, models, monitoring, qual
 from questlog.operators.cleaning import rejected_rows
 from questlog.plans import daily, ingest, marts
 from questlog.plans import tables as t
-from questlog.schema import EVENT_PARTITION_COLUMNS, LANDING_DAY_COLUMN
+from questlog.schema import EVENT_COLUMNS, EVENT_PARTITION_COLUMNS, LANDING_DAY_COLUMN
 from questlog.sources import event_table
-from questlog.sources.workspace import new_run_dir
+from questlog.sources.workspace import new_run_dir, written
 
 
 # --- models ---------------------------------------------------------------------------------
@@ -278,7 +278,7 @@ def player_sessions_lookup(spark: SparkSession, data_dir: str,
     a plain value in the filter, so files of other players are skipped by their statistics.
     """
     by_user = t.sessions(spark, data_dir).repartitionByRange("user_id", "session_start_time")
-    stored = _written(spark, by_user.sortWithinPartitions("user_id", "session_start_time"),
+    stored = written(by_user.sortWithinPartitions("user_id", "session_start_time"),
                       "sessions")
     if user_id is None:
         busiest = (stored.groupBy("user_id").agg(F.sum("total_events").alias("events"))
@@ -293,6 +293,23 @@ def merge_report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_days_in_order(spark, t.raw_events(spark, data_dir), table)
 
 
+def landing_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the event table from every landed row and return it with all its columns."""
+    table = new_run_dir(spark, "event-table")
+    ingest.ingest(spark, t.raw_events(spark, data_dir), table, "backfill")
+    return event_table.read_event_table(spark, table).select(*EVENT_COLUMNS)
+
+
+def landing_day_load(spark: SparkSession, data_dir: str, run_date: str = "2026-04-18") -> DataFrame:
+    """Merge one landing day into a table that holds all earlier days, and mark what it added."""
+    raw = t.raw_events(spark, data_dir)
+    table = new_run_dir(spark, "event-table")
+    ingest.ingest(spark, raw.filter(F.col(LANDING_DAY_COLUMN) < run_date), table, "backfill")
+    ingest.load_day(spark, raw.filter(F.col(LANDING_DAY_COLUMN) == run_date), run_date, table)
+    return event_table.events_with_origin(spark, table, run_date).select(
+        "event_id", "event_type", "event_date", "ingestion_timestamp", "added")
+
+
 def _written_event_table(spark: SparkSession, data_dir: str) -> str:
     table = new_run_dir(spark, "event-table")
     event_table.overwrite_event_table(t.events(spark, data_dir), table)
@@ -304,25 +321,17 @@ def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.table_detail(spark, _written_event_table(spark, data_dir))
 
 
-def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared work folder, for jobs that read it many times. Unlike
-    a checkpoint of rows, the Parquet files still let each reader take only its columns."""
-    path = new_run_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish views and rebuild every mart from the clean events, persisting sessions once."""
-    ev = _written(spark, t.events(spark, data_dir), "events")
+    ev = written(t.events(spark, data_dir), "events")
     published = marts.materialize_marts(spark, ev, new_run_dir(spark, "marts"))
     return marts.refresh_summary(spark, published)
 
 
 def full_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 44 declared tests over events, sessions, assignments and the marts."""
-    ev = _written(spark, t.events(spark, data_dir), "events")
-    sessions = _written(spark, models.session_metrics(ev), "sessions")
+    ev = written(t.events(spark, data_dir), "events")
+    sessions = written(models.session_metrics(ev), "sessions")
     return marts.run_declared_tests(spark, ev, sessions,
                                     t.read_table(spark, data_dir, "country_rates"))
 

@@ -11,12 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+from pyspark.sql.utils import AnalysisException
 
 from questlog.functions.timeparse import (
     date_text_sql,
-    parse_date_text,
-    parse_utc_instant,
-    utc_date_of_text,
     utc_date_sql,
     utc_instant_sql,
 )
@@ -27,10 +26,11 @@ from questlog.schema import (
     EVENT_SCHEMA,
     FINAL_TIE_COLUMNS,
     INT_COLUMNS,
+    LANDING_COLUMNS,
     LANDING_DAY_COLUMN,
     REPORTED_COLUMNS,
-    REQUIRED_COLUMNS,
 )
+from questlog.sources.workspace import written
 
 # Two copies of one event_id ingested in the same second and landed the same day are told
 # apart by the content that reports read: the copy with more of those fields filled wins, then
@@ -40,24 +40,6 @@ from questlog.schema import (
 # it only costs comparisons when the earlier keys tie.
 
 
-def coerce_types(df: DataFrame, int_columns: Sequence[str] = INT_COLUMNS,
-                 double_columns: Sequence[str] = DOUBLE_COLUMNS,
-                 boolean_columns: Sequence[str] = BOOLEAN_COLUMNS) -> DataFrame:
-    """Cast integer, money and flag fields to their table types in one projection.
-
-    Columns absent from ``df`` are skipped. ``try_cast`` turns NaN or text into NULL rather
-    than failing the load.
-    """
-    present = set(df.columns)
-    casts = {}
-    for names, typ in ((int_columns, "int"), (double_columns, "double"),
-                       (boolean_columns, "boolean")):
-        for name in names:
-            if name in present:
-                casts[name] = F.col(name).try_cast(typ)
-    return df.withColumns(casts) if casts else df
-
-
 def validate_events(df: DataFrame) -> DataFrame:
     """Keep rows with event, user and session ids, one of the five event types (exactly) and
     an event time that is a real UTC instant."""
@@ -69,8 +51,9 @@ def rejected_rows(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
 
 
-def _earliest_copy_window(df: DataFrame, key: str) -> str:
-    """SQL text of the row number of each copy of ``key`` in keep-first order.
+def _earliest_copy_window(df: DataFrame, key: str, last: Sequence[str] = ()) -> str:
+    """SQL text of the row number of each copy of ``key`` in keep-first order; columns ``last``
+    decide between copies that agree on all that reports read.
 
     Written as one SQL expression so that a wide order is built in a single call."""
     content = [c for c in REPORTED_COLUMNS if c in set(df.columns)]
@@ -79,7 +62,7 @@ def _earliest_copy_window(df: DataFrame, key: str) -> str:
         f"{utc_instant_sql('ingestion_timestamp')} ASC NULLS FIRST",
         f"`{LANDING_DAY_COLUMN}` ASC NULLS FIRST",
         f"({filled}) DESC",
-        *[f"`{c}` ASC NULLS LAST" for c in (*content, *FINAL_TIE_COLUMNS) if c in df.columns],
+        *[f"`{c}` ASC NULLS LAST" for c in (*content, *FINAL_TIE_COLUMNS, *last) if c in df.columns],
     ]
     return f"row_number() OVER (PARTITION BY `{key}` ORDER BY {', '.join(order)})"
 
@@ -92,11 +75,8 @@ def dedup_earliest(df: DataFrame, key: str = "event_id") -> DataFrame:
     shape lets Spark cut each key to one row per task before the shuffle, so a key repeated
     many times costs no more than one copy per input task.
     """
-    return _first_copies(df, key).drop("_copy")
-
-
-def _first_copies(df: DataFrame, key: str) -> DataFrame:
-    return df.withColumn("_copy", F.expr(_earliest_copy_window(df, key))).filter("_copy = 1")
+    return (df.withColumn("_copy", F.expr(_earliest_copy_window(df, key))).filter("_copy = 1")
+            .drop("_copy"))
 
 
 def dedup_any(df: DataFrame, key: str = "event_id") -> DataFrame:
@@ -104,65 +84,91 @@ def dedup_any(df: DataFrame, key: str = "event_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def drop_later_copies(df: DataFrame, key: str = "event_id") -> DataFrame:
+    """The copies that ``dedup_earliest`` keeps, found without moving wide rows, for file loads.
+
+    Few ids arrive more than once. They are found from the ids alone, only their copies are put
+    in order, and the later ones are listed by their place in the files. The rows themselves are
+    read once more and passed on where they are, without the listed ones. Spark sends the two
+    lists to the rows while their files are under ``spark.sql.autoBroadcastJoinThreshold``
+    (about 40 bytes a repeated event; raise it for large loads) and otherwise joins by shuffle.
+    ``key`` must not be NULL. Rows that are not read from Parquet files have no place and take
+    the way of ``dedup_earliest``.
+    """
+    try:
+        # 128 bits: a hash of the file and the id, and the row's number in the file.
+        located = df.withColumns({"_file": F.xxhash64("_metadata.file_path", key),
+                                  "_row": F.col("_metadata.row_index")})
+    except AnalysisException:
+        return dedup_earliest(df, key)
+    repeated = written(df.groupBy(key).count().filter("count > 1").select(key), "repeated-keys")
+    copies = located.join(repeated, key, "left_semi")
+    # All columns are stored, so all decide; only the copies pay for the wide order.
+    rest = [c for c in LANDING_COLUMNS if c not in (*REPORTED_COLUMNS, *FINAL_TIE_COLUMNS)]
+    later = (copies.withColumn("_copy", F.expr(_earliest_copy_window(df, key, rest)))
+             .filter("_copy > 1").select("_file", "_row"))
+    return (located.join(written(later, "later-copies"), ["_file", "_row"], "left_anti")
+            .drop("_file", "_row"))
+
+
+def _typed_sql(df: DataFrame) -> dict[str, str]:
+    """SQL text that turns landed numbers and flags into their table types, by column."""
+    return {f.name: f"try_cast(`{f.name}` AS {EVENT_SCHEMA[f.name].dataType.simpleString()})"
+            for f in df.schema.fields
+            if f.name in (*INT_COLUMNS, *DOUBLE_COLUMNS, *BOOLEAN_COLUMNS)
+            and f.dataType != EVENT_SCHEMA[f.name].dataType}
+
+
+def _times_sql(df: DataFrame) -> dict[str, str]:
+    """SQL text that turns landed texts into instants and dates, by column."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    parse = {"event_timestamp": utc_instant_sql, "ingestion_timestamp": utc_instant_sql,
+             "install_date": date_text_sql}
+    out = {name: sql(name) for name, sql in parse.items() if name in texts}
+    if "event_timestamp" in texts:
+        out["event_date"] = utc_date_sql("event_timestamp")
+    return out
+
+
+def _replaced(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def coerce_types(df: DataFrame) -> DataFrame:
+    """Integer, money and flag columns in their table types; NaN or text becomes NULL."""
+    return _replaced(df, _typed_sql(df))
+
+
 def normalize_timestamps(df: DataFrame) -> DataFrame:
-    """Parse the two instants and the install date, and derive ``event_date`` (UTC)."""
-    out = df.withColumns({
-        "event_date": utc_date_of_text("event_timestamp"),
-        "event_timestamp": parse_utc_instant("event_timestamp"),
-        "ingestion_timestamp": parse_utc_instant("ingestion_timestamp"),
-    })
-    if "install_date" in df.columns:
-        out = out.withColumn("install_date", parse_date_text("install_date"))
-    return out.filter(F.col("event_timestamp").isNotNull())
+    """The two instants and the install date parsed, with ``event_date`` (UTC); rows without a
+    real event time are dropped."""
+    return _replaced(df, _times_sql(df)).filter(F.col("event_timestamp").isNotNull())
 
 
 def stage_events(df: DataFrame) -> DataFrame:
-    """Project the 78 staged columns in order with their table types and drop rows missing a
-    required field. Absent columns become typed NULLs."""
-    present = set(df.columns)
-    cols = []
-    for field in EVENT_SCHEMA.fields:
-        if field.name in present:
-            c = F.col(field.name)
-            if df.schema[field.name].dataType != field.dataType:
-                c = c.try_cast(field.dataType)
-        else:
-            c = F.lit(None).cast(field.dataType)
-        cols.append(c.alias(field.name))
-    cond = F.lit(True)
-    for name in REQUIRED_COLUMNS:
-        cond = cond & F.col(name).isNotNull()
-    return df.select(*cols).filter(cond)
-
-
-def _staged_sql(df: DataFrame) -> list[str]:
-    """SQL text of each staged column computed straight from the landing form."""
+    """The 78 columns of the event table in order and in their types, from landed rows or from
+    rows that are typed in part. Absent columns become typed NULLs.
+
+    All columns are computed in one projection, written as text so that it is built in one call.
+    """
+    known = _typed_sql(df) | _times_sql(df)
     types = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for field in EVENT_SCHEMA.fields:
-        name, typ = field.name, field.dataType.simpleString()
-        if name == "event_date":
-            expr = utc_date_sql("event_timestamp")
-        elif name not in types:
-            expr = f"CAST(NULL AS {typ})"
-        elif name in ("event_timestamp", "ingestion_timestamp"):
-            expr = utc_instant_sql(name)
-        elif name == "install_date":
-            expr = date_text_sql(name)
-        elif types[name] != field.dataType:
-            expr = f"try_cast(`{name}` AS {typ})"
-        else:
-            expr = f"`{name}`"
+        name, kind = field.name, field.dataType.simpleString()
+        expr = known.get(name) or (
+            f"CAST(NULL AS {kind})" if name not in types else
+            f"`{name}`" if types[name] == field.dataType else f"try_cast(`{name}` AS {kind})")
         out.append(f"{expr} AS `{name}`")
-    return out
+    return df.selectExpr(*out)
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
+def clean_events(raw: DataFrame, narrow: bool = False) -> DataFrame:
     """The clean event table from landed rows: valid rows, one per ``event_id`` (earliest
     ingested), typed, with ``event_date``.
 
-    Equivalent to ``stage_events(normalize_timestamps(coerce_types(dedup_earliest(
-    validate_events(raw)))))``, with typing done in a single projection.
+    Loads pass ``narrow`` to find copies by ``drop_later_copies``, which writes two small lists
+    first; reports read few columns and stay one lazy plan.
     """
-    first = _first_copies(validate_events(raw), "event_id")
-    return first.selectExpr(*_staged_sql(first))
+    valid = validate_events(raw)
+    return stage_events(drop_later_copies(valid) if narrow else dedup_earliest(valid))

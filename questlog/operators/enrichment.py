@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from questlog.functions.rounding import money
-from questlog.operators.ordering import number_within
+from questlog.operators.ordering import number_within, time_slice
 
 CURRENCY_FALLBACK = "USD"
 COINS_PER_DOLLAR = 100
@@ -98,9 +98,10 @@ def purchase_history(ev: DataFrame) -> DataFrame:
     """Per purchase: its number in the user's time order (ties: event id), whether it is truly
     the first, and running spend up to and including it (2 places). The client flag is
     ignored."""
-    buys = _purchases(ev).select("event_id", "user_id", "event_timestamp", "event_date",
+    buys = _purchases(ev).select("event_id", "user_id", "event_timestamp",
+                                 time_slice("event_timestamp").alias("_slice"),
                                  money("price_usd").alias("_price"))
-    out = number_within(buys, "user_id", "event_date",
+    out = number_within(buys, "user_id", "_slice",
                         [F.col("event_timestamp"), F.col("event_id")], "purchase_number",
                         running_sum_of=F.col("_price"), running_col="_spend")
     return out.select(
@@ -116,13 +117,13 @@ def session_history(ev: DataFrame) -> DataFrame:
     sessions = ev.groupBy("session_id", "user_id").agg(
         F.min("event_timestamp").alias("session_start_time"),
         F.min("event_date").alias("_day"))
-    order = [F.col("session_start_time"), F.col("session_id")]
-    numbered = number_within(sessions, "user_id", "_day", order, "session_number")
-    first_of_day = F.row_number().over(Window.partitionBy("user_id", "_day").orderBy(*order)) == 1
-    numbered = numbered.withColumn("_first_of_day", first_of_day)
+    sessions = sessions.withColumn("_slice", time_slice("session_start_time"))
+    numbered = number_within(sessions, "user_id", "_slice",
+                             [F.col("session_start_time"), F.col("session_id")], "session_number")
 
     # One row per active day of a user: the previous active day is a short per-user window.
-    days = sessions.select("user_id", "_day").distinct().withColumn(
+    days = sessions.groupBy("user_id", "_day").agg(
+        F.min(F.struct("session_start_time", "session_id")).alias("_first")).withColumn(
         "_prev_day", F.lag("_day").over(Window.partitionBy("user_id").orderBy("_day")))
     installs = (
         ev.filter((F.col("event_type") == F.lit("session_start"))
@@ -130,7 +131,8 @@ def session_history(ev: DataFrame) -> DataFrame:
         .groupBy("user_id").agg(F.min("install_date").alias("_install"))
     )
     out = numbered.join(days, ["user_id", "_day"]).join(installs, "user_id", "left")
-    since_last = F.when(F.col("_first_of_day") & F.col("_prev_day").isNotNull(),
+    first_of_day = F.struct("session_start_time", "session_id") == F.col("_first")
+    since_last = F.when(first_of_day & F.col("_prev_day").isNotNull(),
                         F.datediff("_day", "_prev_day")).otherwise(F.lit(0))
     return out.select(
         "session_id", "user_id", "session_start_time", "session_number",

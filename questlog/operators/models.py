@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from questlog.functions.rounding import money, ratio_half_up, round_money
 from questlog.functions.timeparse import week_start
+from questlog.operators.ordering import number_within, time_slice
 from questlog.schema import ATTRIBUTES, EVENT_TYPES
 
 RETENTION_DAYS = (0, 1, 7, 14, 30)
@@ -507,23 +508,22 @@ def purchase_lead_up(ev: DataFrame) -> DataFrame:
 
 def busiest_user(ev: DataFrame):
     """Scalar column: the user with the most events (ties: smallest user id)."""
-    counts = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.agg(F.max("_n")).scalar()
-    return counts.filter(F.col("_n") == top).agg(F.min("user_id")).scalar()
+    counts = ev.groupBy("user_id").agg((-F.count(F.lit(1))).alias("_fewest"))
+    return counts.agg(F.min(F.struct("_fewest", "user_id"))["user_id"]).scalar()
 
 
 def player_event_timeline(ev: DataFrame, user_id) -> DataFrame:
     """All events of one player in time order (ties: event id), numbered from 1.
 
     ``user_id`` is a value or a scalar column. On a table clustered by user id the filter
-    skips files by their statistics. The numbering is split by day, so even the busiest
-    account is not sorted in one task.
+    skips files by their statistics. The numbering is split by quarters of an hour, so even the
+    busiest account is not sorted in one task.
     """
     target = user_id if hasattr(user_id, "_jc") else F.lit(user_id)
     mine = ev.filter(F.col("user_id") == target).select(
-        "event_id", "user_id", "session_id", "event_type", "event_timestamp", "event_date")
-    from questlog.operators.ordering import number_within
-    out = number_within(mine, "user_id", "event_date",
+        "event_id", "user_id", "session_id", "event_type", "event_timestamp", "event_date",
+        time_slice("event_timestamp").alias("_slice"))
+    out = number_within(mine, "user_id", "_slice",
                         [F.col("event_timestamp"), F.col("event_id")], "_seq")
     return out.select("event_id", "session_id", "event_type", "event_timestamp", "event_date",
                       F.col("_seq").cast("bigint").alias("seq"))

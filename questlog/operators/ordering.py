@@ -2,11 +2,11 @@
 
 A plain ``row_number().over(Window.partitionBy(user))`` sorts every row of a user in one task,
 so an automated account holding a large share of all events becomes one straggler task. Here
-the order is split by a coarse bucket that is monotone in the sort order (the event date for a
+the order is split by a coarse bucket that is monotone in the sort order (``time_slice`` for a
 time order): rows are numbered inside each (key, bucket), and each bucket is offset by the rows
 of the key's earlier buckets. The per-bucket summary has one row per (key, bucket), so its
-window holds at most the number of active days of a key. The result equals the one-window
-numbering exactly.
+window holds at most the number of active slices of a key, about 35,000 a year. The result equals
+the one-window numbering exactly.
 """
 
 from __future__ import annotations
@@ -17,6 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SLICE_SECONDS = 900
+
+
+def time_slice(time: str) -> Column:
+    """The quarter of an hour that ``time`` falls in, as a number: even a key's busiest day is
+    spread over up to 96 of them."""
+    return F.floor(F.unix_seconds(time) / SLICE_SECONDS)
+
+
 def number_within(
     df: DataFrame,
     key: str,

@@ -9,13 +9,14 @@ combined map-side.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from questlog.functions.rounding import ratio_half_up
-from questlog.operators.ordering import number_within
+from questlog.operators.ordering import number_within, time_slice
 from questlog.schema import AB_TEST_GROUPS, EVENT_TYPES, PLATFORMS, SEGMENTS
 
 # Columns of staged events that must never be NULL.
@@ -153,13 +154,13 @@ def check_first_purchase_flag(ev: DataFrame) -> DataFrame:
     event id) is reported when its flag is false (``first_purchase_not_flagged``).
     """
     buys = ev.filter(_is_purchase()).select(
-        "event_id", "user_id", "transaction_id", "event_timestamp", "event_date",
-        "is_first_purchase")
+        "event_id", "user_id", "transaction_id", "event_timestamp", "is_first_purchase",
+        time_slice("event_timestamp").alias("_slice"))
     per_user = buys.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_purchases"),
         F.count(F.when(F.col("is_first_purchase"), 1)).alias("first_purchase_flag_count"),
     )
-    ranked = number_within(buys, "user_id", "event_date",
+    ranked = number_within(buys, "user_id", "_slice",
                            [F.col("event_timestamp"), F.col("event_id")], "purchase_rank")
     out = ranked.join(per_user, "user_id")
     violation = (
@@ -240,14 +241,33 @@ def run_quality_suite(ev: DataFrame, rules: DataFrame) -> DataFrame:
         "rule_id", "rule_type", "column_name", "failures", "passed")
 
 
-def rules_frame(spark: SparkSession, rules: Sequence[tuple[str, str, Sequence[str] | None]]
-                ) -> DataFrame:
-    """A rules table from ``(rule_type, column_name, accepted_values)`` tuples."""
-    schema = T.StructType([
-        T.StructField("rule_id", T.LongType()), T.StructField("rule_type", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("accepted_values", T.ArrayType(T.StringType())),
-    ])
-    rows = [((i + 1) * 10, kind, col, list(vals) if vals else None)
-            for i, (kind, col, vals) in enumerate(rules)]
-    return spark.createDataFrame(rows, schema)
+class Rule(NamedTuple):
+    """A generic rule on one column; ``values`` are those an ``accepted_values`` rule allows."""
+
+    kind: str
+    column: str
+    values: Sequence | None = None
+
+
+def count_violations(df: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
+    """``(rule, failures)`` of every numbered rule that ``df`` breaks, in one scan of its columns.
+
+    A row contributes one entry per NULL where none may be, per value outside an allowed list
+    and per key that must be unique, so clean rows cost one entry per unique column. Failures
+    count as in ``evaluate_rules``.
+    """
+    entries = []
+    for number, (kind, column, values) in rules.items():
+        value = F.col(column)
+        broken = {"not_null": value.isNull(), "unique": value.isNotNull(),
+                  "accepted_values": ~value.isin(*(values or ()))}[kind]
+        text = F.lit(None).cast("string") if kind == "not_null" else value.cast("string")
+        entries.append(F.when(broken, F.struct(F.lit(number).alias("rule"), text.alias("value"))))
+    groups = (df.select(F.explode(F.array_compact(F.array(*entries))).alias("_e"))
+              .groupBy("_e.rule", "_e.value").agg(F.count(F.lit(1)).alias("_n")))
+    numbers = {kind: [n for n, r in rules.items() if r.kind == kind]
+               for kind in ("not_null", "unique")}
+    failures = (F.when(F.col("rule").isin(*numbers["not_null"]), F.col("_n"))
+                .when(F.col("rule").isin(*numbers["unique"]), (F.col("_n") > 1).cast("long"))
+                .otherwise(F.lit(1)))
+    return groups.groupBy("rule").agg(F.sum(failures).alias("failures"))

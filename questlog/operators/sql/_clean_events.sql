@@ -87,7 +87,45 @@ copies_ranked AS (
                         purchase_context ASC NULLS LAST,
                         powerup_id ASC NULLS LAST,
                         powerup_cost_coins ASC NULLS LAST,
-                        outcome_after_use ASC NULLS LAST
+                        outcome_after_use ASC NULLS LAST,
+                        app_version ASC NULLS LAST,
+                        os_version ASC NULLS LAST,
+                        session_number ASC NULLS LAST,
+                        days_since_install ASC NULLS LAST,
+                        days_since_last_session ASC NULLS LAST,
+                        player_level ASC NULLS LAST,
+                        in_game_currency_balance ASC NULLS LAST,
+                        lifetime_spend_usd ASC NULLS LAST,
+                        is_payer ASC NULLS LAST,
+                        connection_type ASC NULLS LAST,
+                        score ASC NULLS LAST,
+                        boosters_used ASC NULLS LAST,
+                        coins_earned ASC NULLS LAST,
+                        xp_earned ASC NULLS LAST,
+                        player_level_before ASC NULLS LAST,
+                        player_level_after ASC NULLS LAST,
+                        difficulty_modifier ASC NULLS LAST,
+                        product_name ASC NULLS LAST,
+                        product_category ASC NULLS LAST,
+                        payment_method ASC NULLS LAST,
+                        discount_applied ASC NULLS LAST,
+                        promo_id ASC NULLS LAST,
+                        in_game_currency_before ASC NULLS LAST,
+                        in_game_currency_after ASC NULLS LAST,
+                        lifetime_purchase_count ASC NULLS LAST,
+                        powerup_name ASC NULLS LAST,
+                        powerup_source ASC NULLS LAST,
+                        level_attempt_number ASC NULLS LAST,
+                        used_at_seconds ASC NULLS LAST,
+                        inventory_before ASC NULLS LAST,
+                        inventory_after ASC NULLS LAST,
+                        is_ab_test_powerup ASC NULLS LAST,
+                        ad_id ASC NULLS LAST,
+                        ad_duration_seconds ASC NULLS LAST,
+                        watch_duration_seconds ASC NULLS LAST,
+                        reward_type ASC NULLS LAST,
+                        is_opted_in ASC NULLS LAST,
+                        placement_context ASC NULLS LAST
            ) AS copy_rank
     FROM valid_rows
 ),

@@ -7,16 +7,21 @@ from raw events. Marts are rebuilt in full on every refresh (a late event can ch
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from questlog.operators import models, quality
+from questlog.operators.quality import Rule
 
 MART_NAMES = ("daily_active_users", "cohort_retention", "daily_revenue", "level_funnel",
               "ab_test_results", "user_profiles")
+PUBLISHED = "number long, folder string"
 VIEW_NAMES = ("staged_events", "sessions", "experiment_assignments")
 
 
@@ -43,30 +48,51 @@ def build_marts(ev: DataFrame, sessions: DataFrame) -> dict[str, DataFrame]:
 
 
 def materialize_marts(spark: SparkSession, ev: DataFrame, target: str) -> Published:
-    """Refresh every layer from the clean events ``ev`` into folder ``target``.
+    """Refresh every layer from the clean events ``ev`` under folder ``target``.
 
-    Registers ``staged_events``, ``sessions`` and ``experiment_assignments`` as temporary
-    views (sessions backed by the persisted copy), and overwrites each mart table under
-    ``target``. Mart tables are also registered as views under their names.
+    A refresh builds all tables in a folder of its own. Its last step notes that folder in
+    ``<target>/published``, which is where ``read_mart`` looks, so readers keep the previous
+    tables until all new ones are complete, also when a refresh stops halfway. Then
+    ``staged_events``, ``sessions``, ``experiment_assignments`` and the marts become temporary
+    views. Earlier folders stay until they are cleared away by hand.
     """
     target = target.rstrip("/")
-    sessions_path = f"{target}/sessions"
-    models.session_metrics(ev).write.mode("overwrite").parquet(sessions_path)
-    sessions = spark.read.parquet(sessions_path)
+    number = _latest(spark, target)[0] + 1
+    build = f"{target}/build-{number:06d}-{uuid.uuid4().hex[:8]}"
+    tables = {"sessions": f"{build}/sessions"}
+    models.session_metrics(ev).write.parquet(tables["sessions"])
+    sessions = spark.read.parquet(tables["sessions"])
+    for name, df in build_marts(ev, sessions).items():
+        tables[name] = f"{build}/{name}"
+        df.write.parquet(tables[name])
 
+    spark.createDataFrame([(number, build)], PUBLISHED).coalesce(1).write.mode("append").parquet(
+        f"{target}/published")
     ev.createOrReplaceTempView("staged_events")
-    sessions.createOrReplaceTempView("sessions")
     models.experiment_assignments(ev).createOrReplaceTempView("experiment_assignments")
-
-    tables = {"sessions": sessions_path}
-    for name, df in build_marts(ev, sessions).items():
-        path = f"{target}/{name}"
-        df.write.mode("overwrite").parquet(path)
+    for name, path in tables.items():
         spark.read.parquet(path).createOrReplaceTempView(name)
-        tables[name] = path
     return Published(target, tables, VIEW_NAMES)
 
 
+def _latest(spark: SparkSession, target: str) -> tuple[int, str | None]:
+    """Number and folder of the last complete refresh, 0 and None before the first."""
+    try:
+        published = spark.read.schema(PUBLISHED).parquet(f"{target}/published")
+    except AnalysisException:
+        return 0, None
+    last = published.orderBy(F.desc("number"), F.desc("folder")).first()
+    return tuple(last) if last else (0, None)
+
+
+def read_mart(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """Table ``name`` of the last complete refresh under ``target``."""
+    folder = _latest(spark, target.rstrip("/"))[1]
+    if folder is None:
+        raise FileNotFoundError(f"no marts have been published under {target}")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
 def refresh_summary(spark: SparkSession, published: Published) -> DataFrame:
     """One row per published object: name, kind (view or table), location and row count."""
     schema = T.StructType([
@@ -82,105 +108,68 @@ def refresh_summary(spark: SparkSession, published: Published) -> DataFrame:
 
 # --- the declared data tests ------------------------------------------------------------------
 
-def declared_tests(ev: DataFrame, sessions: DataFrame, marts: dict[str, DataFrame],
-                   assignments: DataFrame, rates: DataFrame) -> list[tuple[str, str, str, DataFrame]]:
-    """The 44 declared tests as ``(table, test, column, violations)``; a test passes when its
-    violations frame is empty. Generic tests are NULL, uniqueness and accepted-value rules on
-    the models; the rest are the row-level assertions on staged events."""
-    tests: list[tuple[str, str, str, DataFrame]] = []
-
-    def not_null(table, df, col):
-        tests.append((table, "not_null", col, df.filter(F.col(col).isNull())))
-
-    def unique(table, df, col):
-        tests.append((table, "unique", col, quality.check_unique(df, col)))
-
-    def accepted(table, df, col, values):
-        tests.append((table, "accepted_values", col,
-                      df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*values))
-                      .select(col).distinct()))
-
-    for col in quality.NOT_NULL_EVENT_COLUMNS:
-        not_null("staged_events", ev, col)
-    unique("staged_events", ev, "event_id")
-    for col, values in quality.ACCEPTED_EVENT_VALUES.items():
-        accepted("staged_events", ev, col, values)
-
-    for col in ("session_id", "user_id", "event_date", "session_duration_seconds"):
-        not_null("sessions", sessions, col)
-    unique("sessions", sessions, "session_id")
-
-    for col in ("user_id", "ab_test_group", "has_leakage"):
-        not_null("experiment_assignments", assignments, col)
-    accepted("experiment_assignments", assignments, "ab_test_group",
-             ("control", "treatment"))
-
-    dau = marts["daily_active_users"]
-    for col in ("date", "country_code", "dau"):
-        not_null("daily_active_users", dau, col)
-
-    ret = marts["cohort_retention"]
-    for col in ("cohort_week", "days_since_install", "retention_rate_pct"):
-        not_null("cohort_retention", ret, col)
-    accepted("cohort_retention", ret, "days_since_install", models.RETENTION_DAYS)
-
-    rev = marts["daily_revenue"]
-    for col in ("date", "total_revenue_usd"):
-        not_null("daily_revenue", rev, col)
-
-    funnel = marts["level_funnel"]
-    not_null("level_funnel", funnel, "level_number")
-    unique("level_funnel", funnel, "level_number")
-
-    ab = marts["ab_test_results"]
-    not_null("ab_test_results", ab, "ab_test_group")
-    unique("ab_test_results", ab, "ab_test_group")
-    accepted("ab_test_results", ab, "ab_test_group", ("control", "treatment"))
-
-    users = marts["user_profiles"]
-    not_null("user_profiles", users, "user_id")
-    unique("user_profiles", users, "user_id")
-
-    tests += [
-        ("staged_events", "purchase_prices_positive", None,
-         quality.check_purchase_prices(ev)),
-        ("staged_events", "currency_matches_country", None,
-         quality.check_currency_country(ev, rates)),
-        ("staged_events", "ad_reward_balance_consistent", None,
-         quality.check_ad_reward_balance(ev)),
-        ("staged_events", "session_duration_under_24h", None,
-         quality.check_session_duration(ev)),
-        ("staged_events", "first_purchase_flag_consistent", None,
-         quality.check_first_purchase_flag(ev)),
-        ("staged_events", "no_session_before_install", None,
-         quality.check_session_before_install(ev)),
-    ]
-    return tests
+ARMS = ("control", "treatment")
+
+#: NULL, uniqueness and accepted-value rules of every layer.
+DECLARED_RULES: dict[str, tuple[Rule, ...]] = {
+    "staged_events": (
+        *(Rule("not_null", c) for c in quality.NOT_NULL_EVENT_COLUMNS),
+        Rule("unique", "event_id"),
+        *(Rule("accepted_values", c, v) for c, v in quality.ACCEPTED_EVENT_VALUES.items())),
+    "sessions": (
+        *(Rule("not_null", c) for c in
+          ("session_id", "user_id", "event_date", "session_duration_seconds")),
+        Rule("unique", "session_id")),
+    "experiment_assignments": (
+        *(Rule("not_null", c) for c in ("user_id", "ab_test_group", "has_leakage")),
+        Rule("accepted_values", "ab_test_group", ARMS)),
+    "daily_active_users": tuple(Rule("not_null", c) for c in ("date", "country_code", "dau")),
+    "cohort_retention": (
+        *(Rule("not_null", c) for c in
+          ("cohort_week", "days_since_install", "retention_rate_pct")),
+        Rule("accepted_values", "days_since_install", models.RETENTION_DAYS)),
+    "daily_revenue": tuple(Rule("not_null", c) for c in ("date", "total_revenue_usd")),
+    "level_funnel": (Rule("not_null", "level_number"), Rule("unique", "level_number")),
+    "ab_test_results": (Rule("not_null", "ab_test_group"), Rule("unique", "ab_test_group"),
+                        Rule("accepted_values", "ab_test_group", ARMS)),
+    "user_profiles": (Rule("not_null", "user_id"), Rule("unique", "user_id")),
+}
+
+
+def row_checks(ev: DataFrame, rates: DataFrame) -> dict[str, DataFrame]:
+    """The violating rows of each row-level assertion on staged events."""
+    return {
+        "purchase_prices_positive": quality.check_purchase_prices(ev),
+        "currency_matches_country": quality.check_currency_country(ev, rates),
+        "ad_reward_balance_consistent": quality.check_ad_reward_balance(ev),
+        "session_duration_under_24h": quality.check_session_duration(ev),
+        "first_purchase_flag_consistent": quality.check_first_purchase_flag(ev),
+        "no_session_before_install": quality.check_session_before_install(ev),
+    }
 
 
 def run_declared_tests(spark: SparkSession, ev: DataFrame, sessions: DataFrame,
                        rates: DataFrame) -> DataFrame:
     """One row per declared test: ``table_name, test_name, column_name, failures, passed``.
 
-    The violations of all tests are tagged with the test's index and counted in a single
-    aggregation, so the whole suite runs as one query; Spark reuses the shuffles that several
-    tests of one mart share.
+    The generic rules of a table are counted together in one scan of it; each row-level
+    assertion adds one count. All run as a single query.
     """
-    assignments = models.experiment_assignments(ev)
-    marts = build_marts(ev, sessions)
-    tests = declared_tests(ev, sessions, marts, assignments, rates)
-    tagged = None
-    for i, (_, _, _, violations) in enumerate(tests):
-        part = violations.select(F.lit(i).alias("test_index"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counts = tagged.groupBy("test_index").agg(F.count(F.lit(1)).alias("_n"))
-    schema = T.StructType([
-        T.StructField("test_index", T.IntegerType()), T.StructField("table_name", T.StringType()),
-        T.StructField("test_name", T.StringType()), T.StructField("column_name", T.StringType()),
-    ])
-    listing = spark.createDataFrame(
-        [(i, table, test, col) for i, (table, test, col, _) in enumerate(tests)], schema)
-    out = listing.join(counts, "test_index", "left")
-    failures = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
-    return out.select("table_name", "test_name", "column_name", failures.alias("failures"),
-                      (failures == 0).alias("passed"))
+    layers = {"staged_events": ev, "sessions": sessions,
+              "experiment_assignments": models.experiment_assignments(ev),
+              **build_marts(ev, sessions)}
+    listing, counts = [], []
+    for table, rules in DECLARED_RULES.items():
+        numbered = dict(enumerate(rules, len(listing)))
+        listing += [(i, table, r.kind, r.column) for i, r in numbered.items()]
+        counts.append(quality.count_violations(layers[table], numbered))
+    for name, violations in row_checks(ev, rates).items():
+        counts.append(violations.agg(F.count(F.lit(1)).alias("failures"))
+                      .select(F.lit(len(listing)).alias("rule"), "failures"))
+        listing.append((len(listing), "staged_events", name, None))
+    tests = spark.createDataFrame(
+        listing, "rule int, table_name string, test_name string, column_name string")
+    failures = F.coalesce("failures", F.lit(0))
+    return tests.join(reduce(DataFrame.unionByName, counts), "rule", "left").select(
+        "table_name", "test_name", "column_name", failures.alias("failures"),
+        (failures == 0).alias("passed"))

@@ -4,11 +4,13 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from questlog.operators import cleaning, maintenance
 from questlog.plans import ingest
-from questlog.sources import event_table
+from questlog.schema import EVENT_SCHEMA, REPORTED_COLUMNS
+from questlog.sources import event_table, key_index, landing
 
 from rows import landed, ts
 
@@ -118,3 +120,88 @@ def test_backfill_read_survives_days_typed_differently(spark):
     back = landing.read_landing_backfill(spark, root)
     got = sorted((r.event_id, r.level_number, r.landing_date) for r in back.collect())
     assert got == [("a", 3.0, "2026-01-01"), ("b", 4.0, "2026-01-02")]
+
+
+def _files(folder):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(os.path.join(folder, "*", "*.parquet"))}
+
+
+def test_a_day_opens_and_extends_only_its_own_key_buckets(spark, tmp_path):
+    table = str(tmp_path / "events")
+    ingest.ingest(spark, _history(spark), table, "backfill")
+    day = landed(spark, [
+        {"event_id": i, "event_type": "session_start", "user_id": "u9", "event_timestamp": ts(4),
+         "ingestion_timestamp": None} for i in ("a", "new")])
+    first = ingest.load_day(spark, day, "2026-01-04", table)
+    assert (first.rows_before, first.rows_added, first.rows_after) == (4, 1, 5)
+    held = {r.event_id: r for r in
+            event_table.events_with_origin(spark, table, "2026-01-04").collect()}
+    assert [i for i, r in held.items() if r.added] == ["new"]
+    assert held["a"].user_id == "u1" and held["a"].ingestion_timestamp is not None
+
+    keys = _files(key_index.index_path(table))
+    other = landed(spark, [{"event_id": "newer", "event_type": "session_start", "user_id": "u9",
+                            "event_timestamp": ts(5)}])
+    ingest.load_day(spark, other, "2026-01-05", table)
+    bucket = other.select(key_index.bucket()).first()[0]
+    after = _files(key_index.index_path(table))
+    assert keys.items() <= after.items()
+    assert {os.path.basename(os.path.dirname(f)) for f in after.keys() - keys.keys()} == {
+        f"bucket={bucket}"}
+
+    events = _files(os.path.join(table, "*"))
+    again = ingest.load_day(spark, day, "2026-01-04", table)
+    assert (again.rows_added, again.rows_after) == (0, 6)
+    assert _files(os.path.join(table, "*")) == events
+    report = spark.read.parquet(ingest.report_path(table))
+    assert sorted(r.rows_added for r in report.collect()) == [0, 1, 1]
+
+
+def test_a_load_that_stopped_before_its_keys_is_completed(spark, tmp_path):
+    table = str(tmp_path / "events")
+    raw = _history(spark)
+    ingest.load_day(spark, raw.filter("landing_date < '2026-01-03'"), "2026-01-02", table)
+    late = cleaning.clean_events(raw.filter("landing_date = '2026-01-03' AND event_id = 'd'"))
+    event_table.write_event_table(late, table)
+    result = ingest.load_day(spark, raw.filter("landing_date = '2026-01-03'"), "2026-01-03", table)
+    assert (result.rows_before, result.rows_added) == (4, 0)
+    assert key_index.read_keys(spark, table).count() == 4
+
+
+def test_an_empty_first_day_and_a_replaced_table(spark, tmp_path):
+    table = str(tmp_path / "events")
+    raw = _history(spark)
+    assert ingest.load_day(spark, raw.limit(0), "2026-01-01", table).rows_after == 0
+    assert ingest.load_day(spark, raw, "2026-01-02", table).rows_added == 4
+    ingest.ingest(spark, raw.filter("event_id = 'a'"), table, "backfill")
+    assert ingest.load_day(spark, raw, "2026-01-03", table).rows_added == 3
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_copies_dropped_by_their_place_are_those_dropped_by_order(spark, tables):
+    raw = cleaning.validate_events(landing.read_raw_events(
+        spark, os.path.join(os.environ["TEST_DATA_DIR"], tables, "game_events.parquet")))
+    ours, expected = cleaning.drop_later_copies(raw), cleaning.dedup_earliest(raw)
+    assert ours.columns == expected.columns
+    columns = [*REPORTED_COLUMNS, "ingestion_timestamp", "landing_date"]
+    assert ours.select(columns).exceptAll(expected.select(columns)).count() == 0
+    assert ours.count() == expected.count()
+    plan = ours._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "hashpartitioning" not in plan
+
+
+def test_typing_in_steps_equals_typing_at_once(spark, sf001):
+    raw = cleaning.validate_events(landing.read_raw_events(
+        spark, os.path.join(sf001, "game_events.parquet")))
+    steps = cleaning.stage_events(cleaning.normalize_timestamps(cleaning.coerce_types(raw)))
+    once = cleaning.stage_events(raw)
+    assert steps.schema == once.schema
+    assert steps.exceptAll(once).count() == 0 and once.count() == steps.count()
+
+
+def test_all_columns_of_the_loaded_table_have_their_types(spark, sf001):
+    from questlog import jobs
+    loaded = jobs.landing_backfill_load(spark, sf001)
+    assert len(loaded.columns) == 78
+    assert [(f.name, f.dataType) for f in loaded.schema] == [
+        (f.name, f.dataType) for f in EVENT_SCHEMA]
