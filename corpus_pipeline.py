@@ -19,7 +19,9 @@ from questlog.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return language_id.keep_identified(docs, language_id.sample_languages(docs))
+    samples = language_id.sample_languages(docs)
+    # Where no document states its language there is nothing to tell languages by.
+    return language_id.keep_identified(docs, samples) if samples else docs
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from questlog.llm.storage import row_and
 from questlog.llm.words import ALPHANUMERIC, pieces, texts_of, word_values, words_of
 
 WINDOW_WORDS = 10
@@ -198,7 +199,7 @@ def _with_matches(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
                       F.expr("CAST(array() AS array<struct<first:int,last:int>>)").alias("spans"),
                       F.expr("CAST(array() AS array<string>)").alias("items"),
                       F.lit(0).alias("n_words"))
-    schema = f"row {docs.schema.simpleString()}, text string, {_FOUND}"
+    schema = row_and(docs, f"text string, {_FOUND}")
     for block in _blocks(items):
         out = out.mapInArrow(_scanner(block, window), schema)
     return out
@@ -260,6 +261,6 @@ def remove_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = W
                 names=["row", "clean_text"]).filter(pa.array(keep, pa.bool_()))
 
     found = _with_matches(docs, items, window)
-    cleaned = found.mapInArrow(cut, f"row {docs.schema.simpleString()}, clean_text string")
+    cleaned = found.mapInArrow(cut, row_and(docs, "clean_text string"))
     return cleaned.select(*[F.col("clean_text").alias(c) if c == "text" else
                             F.col("row").getField(c).alias(c) for c in columns])

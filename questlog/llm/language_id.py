@@ -6,11 +6,13 @@ letter sequences become references. Long texts are compressed in pieces, so that
 counts as much at the end of a text as at its start.
 
 The dictionaries come from a bounded sample: per language at most ``sample_documents`` documents
-chosen by hash and at most ``DICTIONARY_BYTES`` of their text. Every whole text is classified.
+chosen by hash, of each a piece from a place in its text that the hash picks too, and at most
+``DICTIONARY_BYTES`` in all. Every whole text is classified.
 
 Defined cases: a null text or one without letters is ``und`` with score 0; of equally small
 languages the alphabetically first wins, with score 0; rows without a language teach nothing;
-without any language to learn everything is ``und``.
+without any language to learn everything is ``und``; repeated rows are each classified, and count
+once as a sample.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from questlog.llm.storage import row_and
 from questlog.llm.words import pieces
 
 UNKNOWN = "und"
@@ -76,10 +79,17 @@ def sample_languages(docs: DataFrame, learn: Column | None = None,
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     if learn is not None:
         known = known.where(learn)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "sample")
-    rows = (known.select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("sample"))
-            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_documents)
-            .select("lang", "n", "sample").collect())
+    # The ids alone decide; then only the chosen documents give a piece from anywhere in their text.
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (known.select("lang", "doc_id").distinct()
+              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_documents))
+    room = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    piece = F.substring("text", (F.pmod(F.xxhash64("doc_id", "lang"), room) + 1).cast("int"),
+                        F.lit(SAMPLE_CHARS))
+    rows = (known.select("lang", "doc_id", piece.alias("sample"))
+            .join(F.broadcast(chosen.withColumnsRenamed({"lang": "of", "doc_id": "id"})),
+                  F.expr("lang = of AND doc_id <=> id"))
+            .groupBy("lang", "n").agg(F.min("sample").alias("sample")).collect())
     samples: dict[str, list[bytes]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["n"])):
         samples.setdefault(row["lang"], []).append(normalised(row["sample"]))
@@ -101,8 +111,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
                 names=["row", "lang_pred", "score", "accepted"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(scan, f"row {docs.schema.simpleString()}, lang_pred string, "
-                                 "score double, accepted boolean")
+    return rows.mapInArrow(scan, row_and(docs, "lang_pred string, score double, accepted boolean"))
 
 
 def keep_identified(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:

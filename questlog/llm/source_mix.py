@@ -15,7 +15,7 @@ its own; repeated rows count each time; an empty table gives an empty mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questlog.llm.storage import stored
@@ -62,46 +62,60 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     The document at a source's cut is taken in part, so every source meets its target to the
     word. The same input always gives the same mix.
     """
-    sizes = stored(docs.select(
+    sizes = stored(_sized(docs), "sizes")
+    return _taken(sizes, sizes, weights, max_repeats).select(
+        "doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def _sized(docs: DataFrame, *carried: Column) -> DataFrame:
+    return docs.select(
         "doc_id", F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64("doc_id", "source").alias("key")), "sizes")
+        F.xxhash64("doc_id", "source").alias("key"), *carried)
+
+
+def _taken(rows: DataFrame, sizes: DataFrame, weights: tuple[float, ...],
+           max_repeats: float) -> DataFrame:
+    """``rows`` with the words the mix takes of each; ``sizes`` has the same rows, stored."""
     targets = source_targets(sizes, weights, max_repeats)
     ranges = F.greatest(F.ceil(F.col("docs") / RANGE_ROWS), F.lit(1))
     # The key's upper 32 bits, scaled to the number of ranges: ascending with the key.
     place = F.floor((F.shiftright("key", 32) + F.lit(1 << 31)) * ranges / F.lit(1 << 32))
-    filed = (sizes.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source"))
-             .select("d.*", "t.source_size", "t.target", place.alias("range")))
-    totals = filed.groupBy("source", "range").agg(F.sum("size").alias("total"))
+
+    def filed(part: DataFrame) -> DataFrame:
+        return (part.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source"))
+                .select("d.*", "t.source_size", "t.target", place.alias("range")))
+
+    totals = filed(sizes).groupBy("source", "range").agg(F.sum("size").alias("total"))
     along = Window.partitionBy("source").orderBy("range")
     totals = totals.select(F.col("source").alias("in_source"), F.col("range").alias("in_range"),
                            (F.sum("total").over(along) - F.col("total")).alias("before"))
     within = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    placed = (filed.withColumn("upto", F.sum("size").over(within))
+    placed = (filed(rows).withColumn("upto", F.sum("size").over(within))
               .join(totals, F.expr("source <=> in_source AND range = in_range"))
               .withColumn("begin", F.expr("before + upto - size")))
     goal = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(goal / F.col("source_size"))).otherwise(0)
     rest = goal - epochs * F.col("source_size")
     cut = F.greatest(F.least(rest - F.col("begin"), F.col("size")), F.lit(0))
-    return placed.select("doc_id", "source", "size", "source_size", "target",
-                         (epochs * F.col("size") + cut).cast("long").alias("taken"))
+    return placed.withColumn("taken", (epochs * F.col("size") + cut).cast("long"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                     max_repeats: float = MAX_REPEATS) -> DataFrame:
     """The mix itself: ``docs`` rows repeated, left out or cut as `mix` says.
 
-    Rows need a unique ``doc_id``. A cut text ends after the last word taken from it.
+    Every row has its own part of the mix, also where rows share a ``doc_id``. A cut text ends
+    after the last word taken from it.
     """
-    taken = mix(docs, weights, max_repeats).select(F.col("doc_id").alias("taken_id"), "size",
-                                                   "taken")
-    copies = (docs.join(taken, F.expr("doc_id <=> taken_id")).where("taken > 0")
-              .withColumn("left", F.explode(F.expr(
-                  "transform(sequence(0L, (taken - 1) DIV size), i -> taken - i * size)"))))
-    first_words = F.expr(r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+"
+    taken = _taken(_sized(docs, F.struct("*").alias("row")), stored(_sized(docs), "sizes"),
+                   weights, max_repeats)
+    copies = (taken.where("taken > 0").select("row", "size", F.explode(F.expr(
+        "transform(sequence(0L, (taken - 1) DIV size), i -> taken - i * size)")).alias("left")))
+    first_words = F.expr(r"regexp_extract(row.text, concat('^(?:[\\x20\\x09-\\x0D]*+"
                          r"[^\\x20\\x09-\\x0D]++){', left, '}+'), 0)")
     return copies.select(*[F.when(F.col("left") < F.col("size"), first_words)
-                           .otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
+                           .otherwise(F.col("row.text")).alias("text") if c == "text"
+                           else F.col("row").getField(c).alias(c)
                            for c in docs.columns])

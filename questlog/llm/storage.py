@@ -1,8 +1,9 @@
-"""Writing an intermediate table once and reading it back, so later steps do not recompute it."""
+"""Helpers for steps over whole tables: storing what several steps read, carrying rows along."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from questlog.sources.workspace import new_run_dir
 
@@ -16,3 +17,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_and(docs: DataFrame, columns: str) -> StructType:
+    """Schema of rows of ``docs`` carried in a column ``row``, whatever their columns are called,
+    beside new ``columns``."""
+    return StructType([StructField("row", docs.schema), *StructType.fromDDL(columns).fields])

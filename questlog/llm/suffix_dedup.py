@@ -33,8 +33,11 @@ from questlog.llm.words import Texts, pieces, sums_within, texts_of
 
 SPAN = 100
 GRAM = 48
-#: Runs under one substring beyond which their windows are sorted one by one, over all tasks.
+#: Runs under one substring beyond which their windows are sorted one by one, over all tasks. Text
+#: that repeats one pattern makes runs of any length, so as many windows as such runs have count too.
 CROWDED = 1_000
+#: Windows whose bytes are laid out at once, about.
+STEP_WINDOWS = 32_768
 #: Runs sorted together, at least.
 SORTED_RUNS = 2_000
 _NO_ID = -(1 << 63)
@@ -208,7 +211,20 @@ def _windows(data: np.ndarray, begin: np.ndarray, counts: np.ndarray
     """Every window of runs that begin at ``begin``: its bytes, its run and its place in it."""
     run = np.repeat(np.arange(len(counts)), counts)
     offset = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return data[(begin[run] + offset)[:, None] + np.arange(SPAN)], run, offset
+    if not len(run):
+        return np.zeros((0, SPAN), np.uint8), run, offset
+    return np.lib.stride_tricks.sliding_window_view(data, SPAN)[begin[run] + offset], run, offset
+
+
+def _steps(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of ``counts`` windows in steps of bounded size, long ones cut: run, skipped, windows."""
+    cuts = -(-counts // STEP_WINDOWS)
+    run = np.repeat(np.arange(len(counts)), cuts)
+    skipped = (np.arange(len(run)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * STEP_WINDOWS
+    size = np.minimum(counts[run] - skipped, STEP_WINDOWS)
+    step = np.cumsum(size) // STEP_WINDOWS
+    for part in np.split(np.arange(len(run)), np.flatnonzero(np.diff(step)) + 1):
+        yield run[part], skipped[part], size[part]
 
 
 _SUFFIX_SCHEMA = "lead binary, doc_id long, start int, windows int, text binary"
@@ -245,10 +261,10 @@ def _open_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _suffix_batch([data[b + a:b + a + GRAM] for b, _, a in where], ids[few], start[few],
                             count[few], [data[b:b + n - 1 + SPAN] for b, n, _ in where])
         many = np.flatnonzero(is_open & (crowded == 1))
-        for at in range(0, len(many), 2_000):
-            part = many[at:at + 2_000]
-            windows, run, offset = _windows(texts.data, begin[part], count[part])
-            doc_id, places = ids[part][run], start[part][run] + offset
+        for part, skipped, size in _steps(count[many].astype(np.int64)):
+            part = many[part]
+            windows, run, offset = _windows(texts.data, begin[part] + skipped, size)
+            doc_id, places = ids[part][run], (start[part] + skipped)[run] + offset
             again = repeated_in_order(windows, doc_id, places)
             alone = [None if r else w.tobytes() for w, r in zip(windows, again, strict=True)]
             yield _suffix_batch([w or b"%d %d" % (d, p) for w, d, p in
@@ -360,8 +376,11 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     runs = stored(texts.mapInArrow(_scan_runs, _RUN_SCHEMA).repartition("gram")
                   .sortWithinPartitions(*order).mapInArrow(_settle_runs, _RUN_SCHEMA)
                   .select("gram", "doc_id", "start", "windows", "anchor", "state"), "runs")
-    crowded = (runs.where(f"state = {OPEN}").groupBy("gram").count()
-               .where(F.col("count") > CROWDED).select("gram", F.lit(1).alias("crowded")))
+    ordinary = CROWDED * (SPAN - GRAM + 1)
+    crowded = (runs.where(f"state = {OPEN}").groupBy("gram")
+               .agg(F.count("*").alias("runs"), F.sum("windows").alias("all_windows"))
+               .where((F.col("runs") > CROWDED) | (F.col("all_windows") > ordinary))
+               .select("gram", F.lit(1).alias("crowded")))
     runs = (runs.join(crowded, "gram", "left").groupBy("doc_id").agg(F.collect_list(F.struct(
         "state", "start", "windows", "anchor", F.coalesce("crowded", F.lit(0)).alias("crowded")))
         .alias("runs")))
