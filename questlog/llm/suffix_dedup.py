@@ -37,7 +37,7 @@ GRAM = 48
 #: that repeats one pattern makes runs of any length, so as many windows as such runs have count too.
 CROWDED = 1_000
 #: Windows whose bytes are laid out at once, about.
-STEP_WINDOWS = 32_768
+STEP_WINDOWS = 65_536
 #: Runs sorted together, at least.
 SORTED_RUNS = 2_000
 _NO_ID = -(1 << 63)
@@ -241,7 +241,7 @@ def _open_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Text of the runs to compare, led by their common substring.
 
     Under a crowded substring every window goes out alone, led by itself; windows that repeat
-    inside the batch are settled here and go out without text.
+    inside the batch are settled here and go out as whole stretches without text.
     """
     for batch in pieces(batches):
         texts = texts_of(batch.column("text"))
@@ -266,10 +266,14 @@ def _open_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             windows, run, offset = _windows(texts.data, begin[part] + skipped, size)
             doc_id, places = ids[part][run], (start[part] + skipped)[run] + offset
             again = repeated_in_order(windows, doc_id, places)
-            alone = [None if r else w.tobytes() for w, r in zip(windows, again, strict=True)]
+            inner = np.append(False, again[1:] & again[:-1] & (run[1:] == run[:-1]))[:len(run)]
+            first = np.flatnonzero(~inner)
+            length = np.diff(np.append(first, len(run)))
+            doc_id, places = doc_id[first], places[first]
+            alone = [None if again[i] else windows[i].tobytes() for i in first.tolist()]
             yield _suffix_batch([w or b"%d %d" % (d, p) for w, d, p in
                                  zip(alone, doc_id.tolist(), places.tolist(), strict=True)],
-                                doc_id, places, np.ones(len(run), np.int32), alone)
+                                doc_id, places, length, alone)
 
 
 def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,7 +306,8 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moved = (rows["doc_id"] != origin["doc_id"]) | (rows["start"] != origin["start"])
         settled = table["text"].is_null().to_numpy()
         found = settled | (size == SPAN) & moved
-        yield _span_batch(rows["doc_id"][found], rows["start"][found], rows["start"][found] + SPAN)
+        last = rows["start"][found] + table["windows"].to_numpy()[found] - 1
+        yield _span_batch(rows["doc_id"][found], rows["start"][found], last + SPAN)
         before = (lead[-1].as_py(), origin["doc_id"][-1], origin["start"][-1])
     if held is not None:
         yield _repeated_windows(held)

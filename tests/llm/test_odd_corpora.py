@@ -50,7 +50,8 @@ def test_a_long_text_of_one_pattern_needs_bounded_memory():
         [pa.array([1]), pa.array(["-" * size]), pa.array([run], kind)],
         names=["doc_id", "text", "runs"])
     tracemalloc.start()
-    windows = sum(b.num_rows for b in suffix_dedup._open_suffixes([batch]))
+    windows = sum(sum(b.column("windows").to_pylist())
+                  for b in suffix_dedup._open_suffixes([batch]))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert windows == run[0]["windows"] and peak < 100 << 20
