@@ -23,10 +23,6 @@ def money(col: Column | str) -> Column:
     return c.cast(MONEY_TYPE)
 
 
-def to_double(col: Column) -> Column:
-    return col.cast("double")
-
-
 def round_money(col: Column, places: int) -> Column:
     """Round an exact decimal half-up (away from zero) and return it as a double."""
     return F.round(col.cast(MONEY_TYPE), places).cast("double")

@@ -14,15 +14,6 @@ from pyspark.sql import functions as F
 from questlog.functions.timeparse import is_utc_instant_text
 from questlog.schema import EVENT_TYPES
 
-# Rejection reasons, in the order the rules are checked.
-REJECTION_REASONS = (
-    "missing_event_id",
-    "missing_user_id",
-    "missing_session_id",
-    "bad_event_type",
-    "bad_event_timestamp",
-)
-
 
 def valid_raw_row() -> Column:
     """Never-NULL predicate: the landed row can be loaded."""

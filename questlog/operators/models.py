@@ -24,13 +24,6 @@ from questlog.schema import ATTRIBUTES, EVENT_TYPES
 
 RETENTION_DAYS = (0, 1, 7, 14, 30)
 
-SESSION_COLUMNS = (
-    "session_id", "user_id", *ATTRIBUTES, "event_date", "session_start_time",
-    "session_end_time", "session_duration_seconds", "total_events", "levels_completed",
-    "purchases_in_session", "ads_watched", "session_revenue_usd", "ad_revenue_usd",
-    "had_purchase",
-)
-
 
 def _is(event_type: str):
     return F.col("event_type") == F.lit(event_type)
