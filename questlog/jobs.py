@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.operators import enrichment, maintenance, models, monitoring, quality
+from questlog.operators import (
+    churn,
+    enrichment,
+    growth,
+    maintenance,
+    models,
+    monitoring,
+    quality,
+)
 from questlog.operators.cleaning import rejected_rows
 from questlog.plans import daily, ingest, marts
 from questlog.plans import tables as t
@@ -209,6 +217,41 @@ def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         t.events(spark, data_dir), t.read_table(spark, data_dir, "quality_rules"))
 
 
+# --- growth ---------------------------------------------------------------------------------
+
+def weekly_player_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players per week that are new, stayed, came back or lapsed."""
+    days = models.active_user_days(t.sessions(spark, data_dir))
+    return growth.weekly_player_flow(written(days, "active-days"))
+
+
+def lifetime_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per player by days since install, per install week and acquisition source."""
+    ev = t.events(spark, data_dir).select(*growth.VALUE_COLUMNS)
+    return growth.lifetime_value_curve(written(ev, "events"))
+
+
+def experiment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each arm differs from control by more than chance."""
+    ev = t.events(spark, data_dir)
+    return growth.experiment_significance(models.experiment_assignments(ev), ev)
+
+
+# The day whose players are scored by default.
+SCORING_DATE = "2026-06-07"
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str,
+                      scoring_date: str = SCORING_DATE) -> DataFrame:
+    """Train a churn model on behaviour up to ``scoring_date``, store it, score every player
+    with the stored model and add what became of them."""
+    sessions = written(churn.dated_sessions(t.events(spark, data_dir), scoring_date), "sessions")
+    model = new_run_dir(spark, "churn-model")
+    churn.train(sessions.where("known"), scoring_date, model)
+    scores = churn.score(sessions.where("known"), scoring_date, model)
+    return churn.with_outcome(scores, sessions.where("NOT known"), scoring_date)
+
+
 # --- load monitoring ------------------------------------------------------------------------
 
 # The expected landing days of the event span.

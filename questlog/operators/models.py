@@ -272,6 +272,19 @@ def ab_lift(results: DataFrame, control: str = "control") -> DataFrame:
     )
 
 
+def first_installs(ev: DataFrame) -> DataFrame:
+    """Install date and acquisition of each user, from their earliest ``session_start`` that has
+    an install date (ties: smallest event id)."""
+    w = Window.partitionBy("user_id").orderBy("event_timestamp", "event_id")
+    return (
+        ev.filter(_is("session_start") & F.col("install_date").isNotNull())
+        .select("user_id", "event_id", "event_timestamp", "install_date",
+                "acquisition_source", "acquisition_campaign_id")
+        .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+        .drop("_rn", "event_id", "event_timestamp")
+    )
+
+
 def user_profiles(sessions: DataFrame, ev: DataFrame) -> DataFrame:
     """Per user and attribute combination: activity and spend recomputed from sessions,
     first-touch install and acquisition, and first purchase date.
@@ -288,17 +301,10 @@ def user_profiles(sessions: DataFrame, ev: DataFrame) -> DataFrame:
         F.sum(money("session_revenue_usd")).alias("_spend"),
         F.bool_or("had_purchase").alias("is_payer"),
     )
-    w = Window.partitionBy("user_id").orderBy("event_timestamp", "event_id")
-    installs = (
-        ev.filter(_is("session_start") & F.col("install_date").isNotNull())
-        .select("user_id", "event_id", "event_timestamp", "install_date",
-                "acquisition_source", "acquisition_campaign_id")
-        .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-        .drop("_rn", "event_id", "event_timestamp")
-    )
     first_purchase = purchases(ev).groupBy("user_id").agg(
         F.min("event_date").alias("first_purchase_date"))
-    out = activity.join(installs, "user_id", "left").join(first_purchase, "user_id", "left")
+    out = (activity.join(first_installs(ev), "user_id", "left")
+           .join(first_purchase, "user_id", "left"))
     return out.select(
         *keys, "install_date", "acquisition_source", "acquisition_campaign_id",
         "first_seen_date", "last_seen_date", "total_sessions", "total_time_seconds",
