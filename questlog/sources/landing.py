@@ -7,12 +7,24 @@ to the landing schema, filling absent columns with typed NULLs, so later steps s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from questlog.schema import LANDING_DAY_COLUMN, LANDING_SCHEMA
+from questlog.sources.workspace import written
 
 LANDING_PARTITION = "date"
+# What Spark tells of a file, in the one form that it accepts.
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Columns of the JSON copy: lists as they are, everything else as text.
+_JSON_FIELDS = [
+    StructField(f.name, f.dataType if isinstance(f.dataType, ArrayType) else StringType())
+    for f in LANDING_SCHEMA.fields if f.name != LANDING_DAY_COLUMN]
 
 
 def conform_landing(df: DataFrame) -> DataFrame:
@@ -49,53 +61,86 @@ def read_landing_day(spark: SparkSession, root: str, run_date: str) -> DataFrame
 
 
 def read_landing_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Read every landing day under ``root``, merging the days' schemas.
+    """Read every landing day under ``root``, whatever types its files give their columns.
 
     The partition folder becomes ``landing_date`` (text) and is not confused with the event's
-    own date: a day folder can hold next-day and late events. Producers infer each day's
-    schema, so one column can be a long on one day and a double on another, which Parquet
-    schema merging refuses; then the days are read in groups of equal schema, each group is
-    conformed to the landing schema, and the groups are stacked.
+    own date: a day folder can hold next-day and late events.
     """
     try:
-        df = (
-            spark.read.option("mergeSchema", "true")
-            .option("basePath", root)
-            .parquet(root)
-        )
-        df.schema
+        return _with_landing_day(_merged(spark, root, [root]))
     except Exception as err:
-        if "merge" not in str(err).lower() and "incompatible" not in str(err).lower():
+        if not _types_clash(err):
             raise
-        return _read_landing_days_by_schema(spark, root)
-    return _with_landing_day(df)
+    files = [r.path for r in landing_files(spark.read, root).select("path").collect()]
+    return read_landing_files(spark, root, files)
 
 
-def _with_landing_day(df: DataFrame) -> DataFrame:
-    folder = F.col(LANDING_PARTITION)
-    day = F.coalesce(F.date_format(folder.try_cast("date"), "yyyy-MM-dd"), folder.cast("string"))
-    return conform_landing(df.withColumn(LANDING_DAY_COLUMN, day).drop(LANDING_PARTITION))
+def landing_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The Parquet files under ``root`` as rows with their ``path``; nothing in them is read as
+    long as the column ``content`` is not selected."""
+    return (reader.format("binaryFile").schema(_FILE_SCHEMA)
+            .option("pathGlobFilter", "*.parquet").load(root))
+
 
+def read_landing_files(spark: SparkSession, root: str, files: Sequence[str]) -> DataFrame:
+    """Rows of some landing files, conformed to the landing schema.
+
+    Producers infer the types of each file, so one column can be a long in one and a double in
+    another, which a single Parquet read refuses. Files that agree are read together.
+    """
+    groups: list[tuple[dict[str, DataType], list[str]]] = []
+    for schema, paths in _agreeing(spark, root, list(files)):
+        types = {f.name: f.dataType for f in schema.fields}
+        for known, members in groups:
+            if all(known.get(name, kind) == kind for name, kind in types.items()):
+                known.update(types)
+                members += paths
+                break
+        else:
+            groups.append((types, paths))
+    parts = []
+    for types, paths in groups:
+        schema = StructType([StructField(*column) for column in types.items()])
+        rows = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        parts.append(_with_landing_day(rows))
+    return reduce(DataFrame.unionByName, parts or [spark.createDataFrame([], LANDING_SCHEMA)])
 
-def landing_day_folders(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the ``date=...`` folders under ``root`` (one entry per day, so few)."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(st.getPath().toString() for st in fs.listStatus(base)
-                  if st.isDirectory() and st.getPath().getName().startswith(f"{LANDING_PARTITION}="))
 
+def _merged(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    return spark.read.option("mergeSchema", "true").option("basePath", root).parquet(*paths)
 
-def _read_landing_days_by_schema(spark: SparkSession, root: str) -> DataFrame:
-    groups: dict[str, list[str]] = {}
-    for path in landing_day_folders(spark, root):
-        schema = spark.read.parquet(path).schema.simpleString()
-        groups.setdefault(schema, []).append(path)
-    out = None
-    for paths in groups.values():
-        part = _with_landing_day(spark.read.option("basePath", root).parquet(*paths))
-        out = part if out is None else out.unionByName(part)
-    return out
+
+def _types_clash(err: Exception) -> bool:
+    return "merge" in str(err).lower() or "incompatible" in str(err).lower()
+
+
+def _agreeing(spark: SparkSession, root: str, files: list[str]
+              ) -> list[tuple[StructType, list[str]]]:
+    """Runs of ``files`` whose schemas merge, found by halving those that do not.
+
+    Spark reads the footers of each part in parallel, and a type usually changes on few days, so
+    this takes far fewer steps than there are files.
+    """
+    if not files:
+        return []
+    try:
+        return [(_merged(spark, root, files).schema, files)]
+    except Exception as err:
+        if len(files) == 1 or not _types_clash(err):
+            raise
+    half = len(files) // 2
+    return _agreeing(spark, root, files[:half]) + _agreeing(spark, root, files[half:])
+
+
+def _landing_day() -> Column:
+    """The day folder as text, whether or not Spark took it for a date."""
+    folder = F.col(LANDING_PARTITION)
+    return F.coalesce(F.date_format(folder.try_cast("date"), "yyyy-MM-dd"), folder.cast("string"))
+
+
+def _with_landing_day(df: DataFrame) -> DataFrame:
+    return conform_landing(df.withColumn(LANDING_DAY_COLUMN, _landing_day())
+                           .drop(LANDING_PARTITION))
 
 
 def write_landing_parquet(df: DataFrame, root: str, date_col: str = LANDING_DAY_COLUMN) -> None:
@@ -122,3 +167,21 @@ def write_landing_json(df: DataFrame, root: str, date_col: str = LANDING_DAY_COL
         .partitionBy(LANDING_PARTITION)
         .json(root)
     )
+
+
+def read_landing_json(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The JSON Lines copy of landed events: its rows, conformed to the landing schema, and the
+    lines that cannot be read (``landing_date``, ``file``, ``line``).
+
+    Values are taken as text and then cast like those of Parquet files, so a number written as
+    ``12``, ``12.0`` or ``"12"`` is the same. The lines are parsed once, into the work folder,
+    because Spark only notices every fault of a line when it reads all columns.
+    """
+    schema = StructType([*_JSON_FIELDS, StructField("line", StringType()),
+                         StructField(LANDING_PARTITION, StringType())])
+    parsed = (spark.read.schema(schema).option("columnNameOfCorruptRecord", "line").json(root)
+              .select("*", F.col("_metadata.file_path").alias("file")))
+    lines = written(parsed, "json-lines")
+    malformed = lines.where("line IS NOT NULL").select(
+        _landing_day().alias(LANDING_DAY_COLUMN), "file", "line")
+    return _with_landing_day(lines.where("line IS NULL").drop("line", "file")), malformed

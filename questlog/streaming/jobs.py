@@ -17,6 +17,8 @@ from questlog.schema import LANDING_DAY_COLUMN
 from questlog.streaming.landing import (
     BATCH_COLUMN,
     events_of,
+    landed_rows,
+    landing_file_stream,
     landing_stream,
     latest_version,
     newest_results,
@@ -82,16 +84,16 @@ def row_checks(spark: SparkSession, landing_root: str, rates: DataFrame, out: st
     """Check the events of each micro-batch and write their violations to
     ``out/violations/batch_id=N``. An event is checked again when another copy of it arrives;
     ``read_row_checks`` takes the last verdict on each."""
-    raw = landing_stream(spark, landing_root, max_files_per_trigger)
+    files = landing_file_stream(spark, landing_root, max_files_per_trigger)
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        store_copies(batch, batch_id, f"{out}/copies")
+        store_copies(landed_rows(batch, landing_root), batch_id, f"{out}/copies")
         copies = read_copies(spark, f"{out}/copies", batch_id)
         ids = copies.filter(F.col(BATCH_COLUMN) == batch_id)
         (row_check_violations(events_of(copies, ids), rates).write.mode("overwrite")
          .parquet(f"{out}/violations/{BATCH_COLUMN}={batch_id}"))
 
-    q = (raw.writeStream.foreachBatch(check).option("checkpointLocation", checkpoint)
+    q = (files.writeStream.foreachBatch(check).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_end(q)
 
@@ -133,10 +135,10 @@ def session_stream(spark: SparkSession, landing_root: str, out: str, checkpoint:
     events is replaced by nothing. With daily active users, every date that a rebuilt session
     had or now has is recomputed the same way, in ``dau`` and ``dau_dates``.
     """
-    raw = landing_stream(spark, landing_root, max_files_per_trigger)
+    files = landing_file_stream(spark, landing_root, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store_copies(batch, batch_id, f"{out}/copies")
+        store_copies(landed_rows(batch, landing_root), batch_id, f"{out}/copies")
         copies = read_copies(spark, f"{out}/copies", batch_id)
         ids = copies.filter(F.col(BATCH_COLUMN) == batch_id)
         # A session is touched if any copy of these events, counted or not, names it.
@@ -163,6 +165,6 @@ def session_stream(spark: SparkSession, landing_root: str, out: str, checkpoint:
         (models.daily_active_users(affected)
          .write.mode("overwrite").parquet(f"{out}/dau/{BATCH_COLUMN}={batch_id}"))
 
-    q = (raw.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    q = (files.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_end(q)

@@ -21,7 +21,12 @@ from pyspark.sql import types as T
 
 from questlog.operators.cleaning import clean_events, dedup_earliest, validate_events
 from questlog.schema import LANDING_DAY_COLUMN, LANDING_SCHEMA
-from questlog.sources.landing import LANDING_PARTITION, conform_landing
+from questlog.sources.landing import (
+    LANDING_PARTITION,
+    conform_landing,
+    landing_files,
+    read_landing_files,
+)
 
 BATCH_COLUMN = "batch_id"
 _STORE_SCHEMA = T.StructType(LANDING_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
@@ -35,7 +40,10 @@ def landing_file_schema() -> T.StructType:
 
 def landing_stream(spark: SparkSession, landing_root: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed rows as a stream, conformed to the landing schema, with ``landing_date``."""
+    """Landed rows as a stream, conformed to the landing schema, with ``landing_date``.
+
+    Only for jobs that read text columns: a file that types a number differently cannot be read
+    by a stream's fixed schema. Other jobs take ``landing_file_stream``."""
     reader = spark.readStream.schema(landing_file_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -44,6 +52,22 @@ def landing_stream(spark: SparkSession, landing_root: str,
                            .drop(LANDING_PARTITION))
 
 
+def landing_file_stream(spark: SparkSession, landing_root: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """The names of landing files as a stream, for jobs that read all columns: each micro-batch
+    opens its files with ``landed_rows``, so they need not agree on the types of columns."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return landing_files(reader, landing_root).select("path")
+
+
+def landed_rows(batch: DataFrame, landing_root: str) -> DataFrame:
+    """The rows of the landing files that a micro-batch names."""
+    files = sorted(r.path for r in batch.collect())
+    return read_landing_files(batch.sparkSession, landing_root, files)
+
+
 def store_copies(batch: DataFrame, batch_id: int, store: str) -> None:
     """Keep the valid landed rows of one micro-batch, the earliest copy of each event, under
     ``store/batch_id=N``; a replayed batch rewrites only its own folder."""

@@ -205,3 +205,38 @@ def test_all_columns_of_the_loaded_table_have_their_types(spark, sf001):
     assert len(loaded.columns) == 78
     assert [(f.name, f.dataType) for f in loaded.schema] == [
         (f.name, f.dataType) for f in EVENT_SCHEMA]
+
+
+def test_the_json_copy_loads_to_the_same_events(spark, tmp_path):
+    raw = _history(spark)
+    json_root, table = str(tmp_path / "json"), str(tmp_path / "table")
+    landing.write_landing_json(raw, json_root)
+    # Lines made up for the test: cut short, not an object, a list column that is text, numbers
+    # written as text, and a blank line.
+    day = tmp_path / "json" / "date=2026-02-03"
+    day.mkdir(exist_ok=True)
+    (day / "broken.json").write_text(
+        '{"event_id": "x", "user\nnot json\n{"event_id": "y", "boosters_used": "b"}\n\n'
+        '{"event_id": "new", "user_id": "u", "session_id": "s", "event_type": "level_complete", '
+        '"event_timestamp": "2026-02-03T10:00:00Z", "score": "12", "stars_earned": 3}\n')
+    ingest.ingest_json_replay(spark, json_root, table, str(tmp_path / "quarantine"))
+    kept = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert sorted(r.line[:17] for r in kept) == ['not json', '{"event_id": "x",', '{"event_id": "y",']
+    assert {r.landing_date for r in kept} == {"2026-02-03"}
+    loaded = event_table.read_event_table(spark, table)
+    new = loaded.where("event_id = 'new'").first()
+    assert (new.score, new.stars_earned) == (12, 3)
+    rest = sorted(map(repr, loaded.where("event_id <> 'new'").collect()))
+    expected = cleaning.clean_events(raw).select(loaded.columns).collect()
+    assert rest == sorted(map(repr, expected)) != []
+
+
+def test_files_of_one_day_may_differ_in_their_types(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    for number, kind in enumerate(["double", "bigint", "double", "string", "bigint"]):
+        (spark.sql(f"SELECT 'e{number}' AS event_id, CAST({number} AS {kind}) AS score")
+         .write.mode("append").parquet(f"{root}/date=2026-02-0{1 + number // 3}"))
+    back = landing.read_landing_backfill(spark, root).select("event_id", "score", "landing_date")
+    assert sorted(map(tuple, back.collect())) == [
+        (f"e{n}", float(n), f"2026-02-0{1 + n // 3}") for n in range(5)]
+    assert landing.read_landing_files(spark, root, []).count() == 0

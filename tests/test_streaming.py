@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from questlog.operators import models
 from questlog.operators.cleaning import clean_events
-from questlog.sources.landing import write_landing_parquet
+from questlog.sources.landing import read_landing_backfill, write_landing_parquet
 from questlog.streaming import jobs
 
 from rows import landed, ts
@@ -61,3 +61,17 @@ def test_a_better_copy_that_arrives_later_replaces_the_first(spark, arrivals, tm
     assert _rows(jobs.read_daily_active_users(spark, folder["out"])) == _rows(
         models.daily_active_users(sessions))
     assert sessions.where(F.col("session_id") == "s2").count() == 0
+
+
+def test_files_typed_differently_stream_to_the_batch_result(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    for day, kind in ((1, "double"), (2, "bigint")):
+        rows = landed(spark, [
+            {"event_id": f"s{day}", "event_type": "session_start", "user_id": "u",
+             "session_id": f"s{day}", "event_timestamp": ts(day), "player_level": 3.0}])
+        write_landing_parquet(rows.withColumn("player_level", F.col("player_level").cast(kind)),
+                              root)
+    jobs.session_stream(spark, root, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    expected = models.session_metrics(clean_events(read_landing_backfill(spark, root)))
+    found = jobs.read_sessions(spark, str(tmp_path / "out")).select(expected.columns)
+    assert _rows(found) == _rows(expected) and expected.count() == 2
