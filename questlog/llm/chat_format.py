@@ -20,6 +20,7 @@ role and text, and repeated rows are turns of their own; equal conversations sha
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -31,6 +32,10 @@ OPEN, CLOSE = "<s>", "</s>"
 ASSISTANT = "assistant"
 PACK_TOKENS = 8_192
 PACK_CONVERSATIONS = 512
+#: Packs in one stored file. Parquet is read thousands of rows at a time, which is gigabytes of packs.
+PACKS_PER_FILE = 128
+#: Letters of conversations that are read back before they are passed on.
+READ_CHARS = 2_000_000
 
 _CONTROL = re.compile(r"<(?=/?s>)")
 _ESCAPED = re.compile(r"\\(\\|n|)")
@@ -59,6 +64,8 @@ def unescape(text: str) -> str:
 
 
 def _tokenizer(tokenizer_file: str):
+    # Spark already runs one task a core; threads in each would only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -133,7 +140,7 @@ def pack_conversations(turns: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = _tokenizer(tokenizer_file)
 
         def encoded(texts: list[str]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+            return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
         current = _Pack()
         for batch in batches:
@@ -181,7 +188,7 @@ def read_conversations(packs: DataFrame, tokenizer_file: str) -> DataFrame:
                 learned = tokenizer.decode_batch(
                     [tokens[t["loss"]["first"]:t["loss"]["end"]] for t in pack["turns"]],
                     skip_special_tokens=False)
-                rows = []
+                rows, chars = [], 0
                 for conversation in pack["conversations"]:
                     last = conversation["last_turn"]
                     path = [*pack["turns"][last]["path"], last]
@@ -191,9 +198,16 @@ def read_conversations(packs: DataFrame, tokenizer_file: str) -> DataFrame:
                         "turns": [{"role": unescape(role), "text": unescape(text)}
                                   for role, text in _TURN.findall(formatted)],
                         "learned": "".join(unescape(learned[t]) for t in path)})
+                    chars += len(formatted)
+                    if chars >= READ_CHARS:
+                        yield pa.RecordBatch.from_pylist(rows, schema=_READ_TYPE)
+                        rows, chars = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema=_READ_TYPE)
 
-    return packs.mapInArrow(read, "conv_id long, formatted string, "
+    used = packs.select("token_ids", "conversations", F.transform("turns", lambda t: F.struct(
+        t["first"].alias("first"), t["end"].alias("end"), t["loss"].alias("loss"),
+        t["path"].alias("path"))).alias("turns"))
+    return used.mapInArrow(read, "conv_id long, formatted string, "
                                   "turns array<struct<role:string,text:string>>, learned string")
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from questlog.llm import (chat_format, decontaminate, language_id, line_dedup, simhash_dedup,
                           source_mix, suffix_dedup, token_files, toxicity, vector_search)
+from questlog.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string"
 RANDOM = random.Random(5)
@@ -245,6 +246,12 @@ def test_chat_round_trip_and_shared_beginnings(spark):
                 range(above, above + turn.end - turn.first))
 
 
+def test_very_large_rows_are_stored_in_files_of_a_few(spark):
+    files = stored(spark.range(10).coalesce(1), "few", rows_per_file=4).select(
+        "_metadata.file_path").groupBy("file_path").count().collect()
+    assert sorted(r["count"] for r in files) == [2, 4, 4]
+
+
 def test_long_shared_beginnings_do_not_fill_packs():
     # Made-up turns: one longer than a pack, and short answers to it.
     start, answers = ("user", "long"), [("assistant", str(i)) for i in range(20)]
