@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.schema import EVENT_PARTITION_COLUMNS
+from questlog.sources.workspace import folders_side_by_side
 
 ZORDER_COLUMNS = ("user_id", "event_timestamp")
 ZORDER_BITS = 8
@@ -40,11 +41,12 @@ def compact_table(spark: SparkSession, src: str, dst: str,
     kept.
     """
     df = spark.read.parquet(src)
-    (
-        df.hint("rebalance", *partition_cols).write.mode("errorifexists")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*partition_cols).parquet(dst)
-    )
+    with folders_side_by_side(spark):
+        (
+            df.hint("rebalance", *partition_cols).write.mode("errorifexists")
+            .option("maxRecordsPerFile", max_records_per_file)
+            .partitionBy(*partition_cols).parquet(dst)
+        )
 
 
 def _numeric_key(df: DataFrame, col: str) -> Column:

@@ -10,7 +10,7 @@ from questlog import jobs
 from questlog.operators import maintenance, monitoring, quality
 from questlog.plans import marts
 from questlog.operators.cleaning import clean_events
-from questlog.sources import event_table
+from questlog.sources import event_table, workspace
 
 from rows import landed, ts
 
@@ -87,3 +87,10 @@ def test_declared_accepted_values_count_values(spark):
     platform = [r for r in rows if r.table_name == "staged_events" and r.column_name == "platform"
                 and r.test_name == "accepted_values"]
     assert [r.failures for r in platform] == [1]
+
+
+def test_folders_are_written_side_by_side_only_inside_the_block(spark):
+    before = spark.conf.get(workspace.OPEN_FILES_CONF)
+    with workspace.folders_side_by_side(spark):
+        assert spark.conf.get(workspace.OPEN_FILES_CONF) == str(workspace.OPEN_FILES)
+    assert spark.conf.get(workspace.OPEN_FILES_CONF) == before
