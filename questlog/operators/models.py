@@ -428,11 +428,18 @@ def revenue_reconciliation(sessions: DataFrame, ev: DataFrame) -> DataFrame:
 
 def approx_daily_active_users(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct active users per session start day and country (HyperLogLog++ with
-    relative standard deviation ``rsd``), with exact session counts."""
-    return sessions.groupBy(F.col("event_date").alias("date"), "country_code").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("dau_estimate"),
-        F.count_distinct("session_id").alias("total_sessions"),
-    )
+    relative standard deviation ``rsd``), with exact session counts.
+
+    Users and sessions are made distinct as rows of their own. In one aggregation with a distinct
+    count, Spark would keep a sketch of 13 KB for every session.
+    """
+    ids = F.explode(F.array(F.struct("user_id", F.lit(None).cast("string").alias("session_id")),
+                            F.struct(F.lit(None).cast("string").alias("user_id"), "session_id")))
+    return (sessions.select(F.col("event_date").alias("date"), "country_code", ids.alias("id"))
+            .select("date", "country_code", "id.*").distinct()
+            .groupBy("date", "country_code").agg(
+                F.approx_count_distinct("user_id", rsd).cast("bigint").alias("dau_estimate"),
+                F.count("session_id").alias("total_sessions")))
 
 
 def approx_session_duration_quantiles(sessions: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from questlog import jobs
-from questlog.operators import maintenance, monitoring, quality
+from questlog.operators import maintenance, models, monitoring, quality
 from questlog.plans import marts
 from questlog.operators.cleaning import clean_events
 from questlog.sources import event_table, workspace
@@ -94,3 +94,13 @@ def test_folders_are_written_side_by_side_only_inside_the_block(spark):
     with workspace.folders_side_by_side(spark):
         assert spark.conf.get(workspace.OPEN_FILES_CONF) == str(workspace.OPEN_FILES)
     assert spark.conf.get(workspace.OPEN_FILES_CONF) == before
+
+
+def test_user_sketches_are_kept_per_day_and_country_only(spark):
+    sessions = spark.sql("""SELECT DATE '2026-01-01' AS event_date, 'DE' AS country_code,
+        concat('u', id % 7) AS user_id, concat('s', id % 20) AS session_id FROM range(60)""")
+    found = models.approx_daily_active_users(sessions)
+    assert [(r.dau_estimate, r.total_sessions) for r in found.collect()] == [(7, 20)]
+    sketches = [line for line in found._jdf.queryExecution().executedPlan().toString().split("\n")
+                if "partial_approx_count_distinct" in line]
+    assert sketches and not any("session_id" in line.split("functions")[0] for line in sketches)
