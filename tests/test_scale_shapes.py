@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from questlog import jobs
 from questlog.operators import maintenance, models, monitoring, quality
-from questlog.plans import marts
+from questlog.plans import ingest, marts
 from questlog.operators.cleaning import clean_events
 from questlog.sources import event_table, workspace
 
@@ -104,3 +104,13 @@ def test_user_sketches_are_kept_per_day_and_country_only(spark):
     sketches = [line for line in found._jdf.queryExecution().executedPlan().toString().split("\n")
                 if "partial_approx_count_distinct" in line]
     assert sketches and not any("session_id" in line.split("functions")[0] for line in sketches)
+
+
+def test_each_landing_day_is_cleaned_for_itself(spark, tmp_path):
+    event = {"event_id": "a", "event_type": "session_start", "user_id": "u",
+             "event_timestamp": ts(1)}
+    rows = landed(spark, [event, event, event | {"landing_date": "2026-01-03"}])
+    rows.write.parquet(str(tmp_path / "landed"))
+    days = ingest.clean_days(spark.read.parquet(str(tmp_path / "landed")))
+    assert sorted(r.landing_date for r in days.collect()) == ["2026-01-01", "2026-01-03"]
+    assert len({os.path.dirname(f) for f in days.inputFiles()}) == 2
