@@ -159,13 +159,15 @@ def write_landing_parquet(df: DataFrame, root: str, date_col: str = LANDING_DAY_
 
 
 def write_landing_json(df: DataFrame, root: str, date_col: str = LANDING_DAY_COLUMN) -> None:
-    """Write a JSON Lines copy of raw events per landing day, for debugging and replays."""
+    """Write a JSON Lines copy of raw events per landing day, for debugging and replays. The files
+    are gzipped, because field names make up most of each line."""
     with folders_side_by_side(df.sparkSession):
         (
             df.withColumnRenamed(date_col, LANDING_PARTITION)
             .hint("rebalance", LANDING_PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "gzip")
             .partitionBy(LANDING_PARTITION)
             .json(root)
         )
