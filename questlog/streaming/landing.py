@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from questlog.operators.cleaning import clean_events, dedup_earliest, validate_events
+from questlog.operators.cleaning import clean_events, drop_later_copies, validate_events
 from questlog.schema import LANDING_DAY_COLUMN, LANDING_SCHEMA
 from questlog.sources.landing import (
     LANDING_PARTITION,
@@ -71,7 +71,7 @@ def landed_rows(batch: DataFrame, landing_root: str) -> DataFrame:
 def store_copies(batch: DataFrame, batch_id: int, store: str) -> None:
     """Keep the valid landed rows of one micro-batch, the earliest copy of each event, under
     ``store/batch_id=N``; a replayed batch rewrites only its own folder."""
-    (dedup_earliest(validate_events(batch)).write.mode("overwrite")
+    (drop_later_copies(validate_events(batch)).write.mode("overwrite")
      .parquet(f"{store}/{BATCH_COLUMN}={batch_id}"))
 
 

@@ -11,6 +11,7 @@ from questlog.operators import maintenance, models, monitoring, quality
 from questlog.plans import ingest, marts
 from questlog.operators.cleaning import clean_events
 from questlog.sources import event_table, workspace
+from questlog.streaming.landing import store_copies
 
 from rows import landed, ts
 
@@ -106,6 +107,15 @@ def test_user_sketches_are_kept_per_day_and_country_only(spark):
     assert sketches and not any("session_id" in line.split("functions")[0] for line in sketches)
 
 
+def test_stored_copies_stay_in_place(spark, tmp_path):
+    rows = landed(spark, [{"event_id": f"e{i}", "event_type": "session_start", "user_id": "u",
+                           "event_timestamp": ts(1)} for i in range(50)])
+    rows.coalesce(1).write.parquet(str(tmp_path / "landed"))
+    store_copies(spark.read.parquet(str(tmp_path / "landed")), 0, str(tmp_path / "store"))
+    ids = [r.event_id for r in spark.read.parquet(str(tmp_path / "store")).collect()]
+    assert ids == [f"e{i}" for i in range(50)]
+
+
 def test_each_landing_day_is_cleaned_for_itself(spark, tmp_path):
     event = {"event_id": "a", "event_type": "session_start", "user_id": "u",
              "event_timestamp": ts(1)}
