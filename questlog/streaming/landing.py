@@ -83,7 +83,8 @@ def read_copies(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
 
 def events_of(copies: DataFrame, ids: DataFrame) -> DataFrame:
     """The clean events with these ``event_id``: for each the best of its copies so far."""
-    return clean_events(copies.join(ids.select("event_id").distinct(), "event_id", "left_semi"))
+    return clean_events(copies.join(ids.select("event_id").distinct(), "event_id", "left_semi"),
+                        narrow=True)
 
 
 def newest_results(rows: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
