@@ -20,12 +20,12 @@ from questlog.operators import (
     monitoring,
     quality,
 )
-from questlog.operators.cleaning import rejected_rows
+from questlog.operators.cleaning import clean_events, rejected_rows
 from questlog.plans import daily, ingest, marts
 from questlog.plans import tables as t
 from questlog.schema import EVENT_COLUMNS, EVENT_PARTITION_COLUMNS, LANDING_DAY_COLUMN
 from questlog.sources import event_table
-from questlog.sources.workspace import new_run_dir, written
+from questlog.sources.workspace import folders_side_by_side, new_run_dir, written
 
 
 # --- models ---------------------------------------------------------------------------------
@@ -398,8 +398,10 @@ def compaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the event table as daily appends would leave it (many small files), compact it,
     and report per table version its data files and rows: compaction keeps every row."""
     fragmented = new_run_dir(spark, "event-table-fragmented")
-    (maintenance.align_partitions(t.events(spark, data_dir), spread=4)
-     .write.partitionBy(*EVENT_PARTITION_COLUMNS).parquet(fragmented))
+    ev = clean_events(t.raw_events(spark, data_dir), narrow=True)
+    with folders_side_by_side(spark):
+        (maintenance.align_partitions(ev, spread=4)
+         .write.partitionBy(*EVENT_PARTITION_COLUMNS).parquet(fragmented))
     compacted = new_run_dir(spark, "event-table-compacted")
     maintenance.compact_table(spark, fragmented, compacted)
     return maintenance.table_summary(spark, {"before": fragmented, "after": compacted})
