@@ -355,7 +355,8 @@ def landing_day_load(spark: SparkSession, data_dir: str, run_date: str = "2026-0
 
 def _written_event_table(spark: SparkSession, data_dir: str) -> str:
     table = new_run_dir(spark, "event-table")
-    event_table.overwrite_event_table(t.events(spark, data_dir), table)
+    event_table.overwrite_event_table(clean_events(t.raw_events(spark, data_dir), narrow=True),
+                                      table)
     return table
 
 
