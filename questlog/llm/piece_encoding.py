@@ -255,6 +255,13 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     return ids.mapInArrow(encoded, f"doc_id {doc_id}, ids array<int>")
 
 
+def _id_lists(column: pa.ListArray) -> Iterator[list[int]]:
+    """The ids of each row as numbers, made for all rows at once; a null row has none."""
+    ids = column.flatten().to_numpy(zero_copy_only=False).tolist()
+    ends = np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy()).tolist()
+    return (ids[start:end] for start, end in zip([0, *ends], ends, strict=False))
+
+
 def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` rows (``doc_id``, ``ids``) with the ``text`` that the library reads from them."""
 
@@ -268,7 +275,7 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
                 done = ends[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(ends, done + BATCH_BYTES // 4, "right")))
                 rows = batch.slice(start, stop - start)
-                texts = [library.decode(i) if i else "" for i in rows.column("ids").to_pylist()]
+                texts = [library.decode(i) if i else "" for i in _id_lists(rows.column("ids"))]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("ids"), pa.array(texts, pa.string())],
                     names=["doc_id", "ids", "text"])

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -142,3 +143,14 @@ def test_other_rules_than_the_library_are_an_error(model):
     encoder.rank = encoder.rank[::-1].copy()
     with pytest.raises(ValueError, match="differently"):
         encoder.encode(pa.array(["the weather there"]))
+
+
+def test_id_lists_are_made_at_once():
+    # Made-up ids: a long row, a null one, an empty one, and a slice that starts inside.
+    column = pa.array([[9], list(range(1_000_000)), None, [], [7, 8]], pa.list_(pa.int32())).slice(1)
+    start = time.process_time()
+    found = list(piece_encoding._id_lists(column))
+    at_once = time.process_time() - start
+    start = time.process_time()
+    expected = [ids or [] for ids in column.to_pylist()]
+    assert found == expected and at_once < (time.process_time() - start) / 2
