@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from questlog.llm.words import NOT_SPACE, pieces, texts_of, word_values, words_of
 
 BLOCK_IDS = 1024
-#: Text per record, about.
-RECORD_BYTES = 3 << 20
+#: Text per record, about; bounds a worker's memory.
+RECORD_BYTES = 1 << 20
 #: Selector: ids per word and bits per id. Selector 0 is an escape.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], np.int64)
 WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64)

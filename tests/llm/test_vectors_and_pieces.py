@@ -3,12 +3,13 @@
 import hashlib
 import os
 import random
+import sys
 import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from questlog.llm import clustering, piece_encoding, whitening
+from questlog.llm import clustering, piece_encoding, whitening, words
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n string, cluster string, x int"
 
@@ -154,3 +155,18 @@ def test_id_lists_are_made_at_once():
     start = time.process_time()
     expected = [ids or [] for ids in column.to_pylist()]
     assert found == expected and at_once < (time.process_time() - start) / 2
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads /proc")
+def test_memory_is_returned_after_the_last_piece():
+    def resident() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    batch = pa.record_batch({"text": ["some text"]})
+    blocks = [bytes(range(256)) * 16 for _ in range(50_000)]
+    last = blocks[-1]
+    del blocks
+    before = resident()
+    assert len(list(words.pieces([batch]))) == 1 and len(last) == 4096
+    assert before - resident() > 100 << 20
