@@ -90,7 +90,7 @@ def row_checks(spark: SparkSession, landing_root: str, rates: DataFrame, out: st
         store_copies(landed_rows(batch, landing_root), batch_id, f"{out}/copies")
         copies = read_copies(spark, f"{out}/copies", batch_id)
         ids = copies.filter(F.col(BATCH_COLUMN) == batch_id)
-        (row_check_violations(events_of(copies, ids), rates).write.mode("overwrite")
+        (row_check_violations(events_of(copies, ids, batch_id), rates).write.mode("overwrite")
          .parquet(f"{out}/violations/{BATCH_COLUMN}={batch_id}"))
 
     q = (files.writeStream.foreachBatch(check).option("checkpointLocation", checkpoint)
@@ -147,8 +147,11 @@ def session_stream(spark: SparkSession, landing_root: str, out: str, checkpoint:
         this = f"{BATCH_COLUMN}={batch_id}"
         touched.write.mode("overwrite").parquet(f"{out}/session_ids/{this}")
         touched = spark.read.parquet(f"{out}/session_ids/{this}")
+        # The first micro-batch touches every session there is.
         members = copies.join(touched, "session_id", "left_semi")
-        events = events_of(copies, members).join(touched, "session_id", "left_semi")
+        events = events_of(copies, members, batch_id)
+        if batch_id > 0:
+            events = events.join(touched, "session_id", "left_semi")
         models.session_metrics(events).write.mode("overwrite").parquet(f"{out}/sessions/{this}")
         if not with_daily_active_users:
             return

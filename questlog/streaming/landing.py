@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from questlog.operators.cleaning import clean_events, drop_later_copies, validate_events
+from questlog.operators.cleaning import (
+    clean_events,
+    drop_later_copies,
+    stage_events,
+    validate_events,
+)
 from questlog.schema import LANDING_DAY_COLUMN, LANDING_SCHEMA
 from questlog.sources.landing import (
     LANDING_PARTITION,
@@ -72,7 +77,7 @@ def store_copies(batch: DataFrame, batch_id: int, store: str) -> None:
     """Keep the valid landed rows of one micro-batch, the earliest copy of each event, under
     ``store/batch_id=N``; a replayed batch rewrites only its own folder."""
     (drop_later_copies(validate_events(batch)).write.mode("overwrite")
-     .parquet(f"{store}/{BATCH_COLUMN}={batch_id}"))
+     .option("compression", "zstd").parquet(f"{store}/{BATCH_COLUMN}={batch_id}"))
 
 
 def read_copies(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
@@ -81,8 +86,13 @@ def read_copies(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
             .filter(F.col(BATCH_COLUMN) <= batch_id))
 
 
-def events_of(copies: DataFrame, ids: DataFrame) -> DataFrame:
-    """The clean events with these ``event_id``: for each the best of its copies so far."""
+def events_of(copies: DataFrame, ids: DataFrame, batch_id: int) -> DataFrame:
+    """The clean events with these ``event_id``: for each the best of its copies so far.
+
+    ``ids`` holds at least the ids that micro-batch ``batch_id`` brought. The first one stored one
+    copy of each event and nothing was there before, so its wide rows are taken as they are."""
+    if batch_id == 0:
+        return stage_events(copies)
     return clean_events(copies.join(ids.select("event_id").distinct(), "event_id", "left_semi"),
                         narrow=True)
 

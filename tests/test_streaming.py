@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from questlog.operators import models
 from questlog.operators.cleaning import clean_events
 from questlog.sources.landing import read_landing_backfill, write_landing_parquet
-from questlog.streaming import jobs
+from questlog.streaming import jobs, landing
 
 from rows import landed, ts
 
@@ -75,3 +75,16 @@ def test_files_typed_differently_stream_to_the_batch_result(spark, tmp_path):
     expected = models.session_metrics(clean_events(read_landing_backfill(spark, root)))
     found = jobs.read_sessions(spark, str(tmp_path / "out")).select(expected.columns)
     assert _rows(found) == _rows(expected) and expected.count() == 2
+
+
+def test_first_events_are_taken_without_moving_rows(spark, arrivals, tmp_path):
+    store = str(tmp_path / "copies")
+    for batch_id, delivery in enumerate([arrivals[0].union(arrivals[1]), arrivals[1]]):
+        landing.store_copies(delivery, batch_id, store)
+        copies = landing.read_copies(spark, store, batch_id)
+        ids = copies.filter(F.col("batch_id") == batch_id)
+        events = landing.events_of(copies, ids, batch_id)
+        assert _rows(events) == _rows(clean_events(arrivals[0].union(arrivals[1])))
+        if batch_id == 0:
+            plan = events._jdf.queryExecution().executedPlan().toString()
+            assert "Join" not in plan and "Exchange" not in plan
