@@ -290,6 +290,31 @@ def test_lines_with_one_change_are_found(spark, crowded, monkeypatch):
     assert found == {1: ([],), 2: (list(range(len(lines))),)}
 
 
+def test_lines_of_a_text_are_normalised_together():
+    # Made-up texts with digits, white space and line ends of several kinds.
+    for text in ("a 12\xa03\x1c4  b\n\n 5²³\x85x", "١٢ 3\nΣΑΣ\nİ 9", "ÀÉ\r\n ß 007", "", "\n"):
+        assert line_dedup.normalised_lines(text) == [
+            line_dedup.normalised(line) for line in text.split("\n")]
+    assert line_dedup.normalised_lines(None) == [""]
+
+
+def test_edit_similarity_stops_at_lines_too_far_apart():
+    class Counted(str):
+        read = 0
+
+        def __getitem__(self, place):
+            return Counted(super().__getitem__(place))
+
+        def __iter__(self):
+            for letter in super().__iter__():
+                Counted.read += 1
+                yield letter
+
+    assert line_dedup.edit_similarity("a" * 100, Counted("b" * 100), 0.8) < 0.8
+    assert Counted.read < 30
+    assert line_dedup.edit_similarity("a" * 80 + "b" * 20, "a" * 80 + "c" * 20, 0.8) == 0.8
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.cut_repeats(empty).count() == 0
