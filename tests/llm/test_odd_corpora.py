@@ -81,3 +81,17 @@ def test_the_pipeline_turns_documents_into_token_files(spark, tmp_path):
     ordered = sorted(found, key=lambda r: r.start)
     assert [r.start for r in ordered] == [sum(o.n_tokens for o in ordered[:i])
                                           for i in range(len(ordered))]
+
+
+@pytest.mark.parametrize(("before", "after"), [("10000", 1_000), ("0", 1_000), ("3", 3)])
+def test_steps_hand_few_documents_to_a_worker_at_once(spark, before, after):
+    usual = spark.conf.get(corpus_pipeline.BATCH_ROWS)
+    spark.conf.set(corpus_pipeline.BATCH_ROWS, before)
+    try:
+        for _, step in corpus_pipeline.STAGES:
+            assert step.__wrapped__
+        seen = corpus_pipeline.in_small_batches(
+            lambda spark, docs, data_dir: int(spark.conf.get(corpus_pipeline.BATCH_ROWS)))
+        assert seen(spark, None, "") == after
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_ROWS, usual)
