@@ -32,6 +32,9 @@ from questlog.schema import (
 )
 from questlog.sources.workspace import written
 
+#: Rows of a file whose marks share a bitmap; at most 32,768.
+MARKED_TOGETHER = 4096
+
 # Two copies of one event_id ingested in the same second and landed the same day are told
 # apart by the content that reports read: the copy with more of those fields filled wins, then
 # the smaller value of each in turn (NULL last). Copies that agree on all of them give every
@@ -89,31 +92,50 @@ def dedup_any(df: DataFrame, key: str = "event_id") -> DataFrame:
 def drop_later_copies(df: DataFrame, *key: str) -> DataFrame:
     """The copies that ``dedup_earliest`` keeps, found without moving wide rows, for file loads.
 
-    Few ids arrive more than once. They are found from the ids alone, only their copies are put
-    in order, and the later ones are listed by their place in the files. The rows themselves are
-    read once more and passed on where they are, without the listed ones. Spark sends the two
-    lists to the rows while their files are under ``spark.sql.autoBroadcastJoinThreshold``
-    (about 40 bytes a repeated event; raise it for large loads) and otherwise joins by shuffle.
-    ``key`` (``event_id`` if none is named) must not be NULL. Rows that are not read from Parquet files have no place and take
-    the way of ``dedup_earliest``.
+    Few ids arrive more than once. They are found from hashes of the ids alone, only their copies
+    are put in order, and the later ones are marked by their place in the files. The rows
+    themselves are read once more and passed on where they are, without the marked ones. Marks
+    are sent to the rows as bitmaps, which take at most about one bit for each row of the files.
+    ``key`` (``event_id`` if none is named) must not be NULL. Rows that are not read from Parquet
+    files have no place and take the way of ``dedup_earliest``.
     """
     key = key or ("event_id",)
     try:
-        # 128 bits: a hash of the file and the id, and the row's number in the file.
-        located = df.withColumns({"_file": F.xxhash64("_metadata.file_path", *key),
+        located = df.withColumns({"_file": F.xxhash64("_metadata.file_path"),
                                   "_row": F.col("_metadata.row_index")})
     except AnalysisException:
         return dedup_earliest(df, *key)
-    repeated = written(df.groupBy(*key).count().filter("count > 1").select(*key), "repeated-keys")
-    copies = located.join(repeated, list(key), "left_semi")
+    # Two ids with one hash only put a few more rows in order.
+    repeated = (located.select(F.xxhash64(*key).alias("_key"), "_file", "_row")
+                .withColumn("_copies", F.expr("count(*) OVER (PARTITION BY _key)"))
+                .filter("_copies > 1"))
+    copies = _join_marks(located, _marks(repeated, "repeated-events"), "left_semi")
     # All columns are stored, so all decide; only the copies pay for the wide order.
     rest = [c for c in LANDING_COLUMNS if c not in (*REPORTED_COLUMNS, *FINAL_TIE_COLUMNS)]
     later = (copies.withColumn("_copy", F.expr(_earliest_copy_window(df, key, rest)))
-             .filter("_copy > 1").select("_file", "_row"))
-    return (located.join(written(later, "later-copies"), ["_file", "_row"], "left_anti")
+             .filter("_copy > 1"))
+    return (_join_marks(located, _marks(later, "later-copies"), "left_anti")
             .drop("_file", "_row"))
 
 
+def _marks(rows: DataFrame, purpose: str) -> DataFrame:
+    """The places of ``rows`` in their files, written as one bitmap for each block of a file."""
+    places = rows.selectExpr("_file AS _in", f"_row div {MARKED_TOGETHER} AS _block",
+                             f"_row % {MARKED_TOGETHER} AS _at")
+    return written(places.repartition("_in", "_block").groupBy("_in", "_block").agg(F.expr(
+        "substring(bitmap_construct_agg(_at), 1, CAST(max(_at) div 8 + 1 AS int)) AS _bits")),
+        purpose)
+
+
+def _join_marks(located: DataFrame, marks: DataFrame, how: str) -> DataFrame:
+    """The rows whose place is marked (``left_semi``) or is not (``left_anti``)."""
+    at = f"_row % {MARKED_TOGETHER}"
+    byte = f"conv(hex(substring(_bits, CAST({at} div 8 + 1 AS int), 1)), 16, 10)"
+    marked = F.expr(f"_file = _in AND _row div {MARKED_TOGETHER} = _block AND "
+                    f"coalesce(getbit(CAST({byte} AS int), CAST({at} % 8 AS int)), 0) = 1")
+    return located.join(F.broadcast(marks), marked, how)
+
+
 def _typed_sql(df: DataFrame) -> dict[str, str]:
     """SQL text that turns landed numbers and flags into their table types, by column."""
     return {f.name: f"try_cast(`{f.name}` AS {EVENT_SCHEMA[f.name].dataType.simpleString()})"
@@ -171,7 +193,7 @@ def clean_events(raw: DataFrame, narrow: bool = False) -> DataFrame:
     """The clean event table from landed rows: valid rows, one per ``event_id`` (earliest
     ingested), typed, with ``event_date``.
 
-    Loads pass ``narrow`` to find copies by ``drop_later_copies``, which writes two small lists
+    Loads pass ``narrow`` to find copies by ``drop_later_copies``, which writes two small tables
     first; reports read few columns and stay one lazy plan.
     """
     valid = validate_events(raw)

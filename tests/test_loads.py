@@ -190,6 +190,23 @@ def test_copies_dropped_by_their_place_are_those_dropped_by_order(spark, tables)
     assert "LeftAnti" in plan and "hashpartitioning" not in plan
 
 
+def test_many_copies_are_dropped_without_moving_the_other_rows(spark, tmp_path, monkeypatch):
+    rows = [{"event_id": f"e{i % 70}", "event_type": "heartbeat", "user_id": f"u{i}",
+             "event_timestamp": ts(1), "ingestion_timestamp": ts(1 + i % 3)} for i in range(100)]
+    landed(spark, rows).repartition(3).write.parquet(str(tmp_path / "landed"))
+    raw = spark.read.parquet(str(tmp_path / "landed"))
+    monkeypatch.setattr(cleaning, "MARKED_TOGETHER", 12)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ours = cleaning.drop_later_copies(raw)
+        assert "hashpartitioning" not in ours._jdf.queryExecution().executedPlan().toString()
+        assert ours.count() == 70
+        assert ours.exceptAll(cleaning.dedup_earliest(raw)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 def test_typing_in_steps_equals_typing_at_once(spark, sf001):
     raw = cleaning.validate_events(landing.read_raw_events(
         spark, os.path.join(sf001, "game_events.parquet")))
